@@ -151,8 +151,8 @@ def format_ts(ts: str | Column, null_text: str | None = "NaT") -> Column:
 def parse_ts_text(c: str | Column) -> Column:
     """Stored timestamp text ('yyyy-MM-dd HH:mm:ss[.ffffff]'), NULL when unknown or damaged."""
     c = col(c)
-    return F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-                      F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
+    shaped = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    return F.when(shaped, F.try_to_timestamp(c))
 
 
 def any_of(conds: Sequence[Column]) -> Column:

@@ -41,12 +41,16 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             .option("escape", '"').csv(path))
 
 
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_section(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").json(path)
+    """JSON lines with microsecond timestamps, so a section reads back unchanged."""
+    df.write.mode("overwrite").option("timestampFormat", JSON_TIME_FORMAT).json(path)
 
 
 def read_json_section(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIME_FORMAT).json(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
