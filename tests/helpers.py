@@ -5,6 +5,7 @@ import pandas as pd
 def assert_frames_match(expected: pd.DataFrame, got: pd.DataFrame, key, cols, rtol=1e-9, atol=1e-9):
     """Same key set and equal values per key (floats within tolerance, NULLs equal)."""
     key = [key] if isinstance(key, str) else list(key)
+    expected, got = naive_utc(expected), naive_utc(got)
     e = expected.set_index(key).sort_index()
     g = got.set_index(key).sort_index()
     assert len(e) == len(g), f"row count {len(g)} != expected {len(e)}"
@@ -18,3 +19,13 @@ def assert_frames_match(expected: pd.DataFrame, got: pd.DataFrame, key, cols, rt
             same = both_null | (ev.astype(object) == gv.astype(object))
         bad = same[~same]
         assert bad.empty, f"{c}: {len(bad)} differ, e.g. {bad.index[0]!r}: {ev[bad.index[0]]!r} vs {gv[bad.index[0]]!r}"
+
+
+def naive_utc(df: pd.DataFrame) -> pd.DataFrame:
+    df = df.copy()
+    for c in df.columns:
+        if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+            df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        elif df[c].dtype.kind == "M":
+            df[c] = df[c].astype("datetime64[us]")
+    return df
