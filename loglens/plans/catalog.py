@@ -81,8 +81,10 @@ def url_host(spark, base):
 def explorer_prepare(spark, base):
     prepared = E.explorer_prepare(enriched(spark, base))
     order = [F.col("priority").asc(), F.col("timestamp").desc_nulls_last(), F.col("message_id").asc()]
+    buckets = [("_b1", F.col("priority"), lambda c: c.asc()),
+               ("_b2", R.minute_of("timestamp"), lambda c: c.desc_nulls_last())]
     ranked = R.global_rank(prepared.select("message_id", "priority", "log_id", "has_trace", "is_error",
-                                           "timestamp"), order)
+                                           "timestamp"), order, buckets)
     return ranked.select("message_id", "priority", "log_id", "has_trace", "is_error", "rank")
 
 
@@ -512,7 +514,9 @@ def pattern_priority_sort(spark, base, priority_hosts=("edge-gw-01", "checkout-a
     hosts = F.array(*[F.lit(h) for h in priority_hosts])
     pats = pats.withColumn("preferred", F.coalesce(F.arrays_overlap("sources", hosts), F.lit(False)))
     order = [F.col("preferred").desc(), F.col("last_seen").desc(), F.col("signature").asc()]
-    return R.global_rank(pats.select("signature", "preferred", "last_seen"), order)
+    buckets = [("_b1", F.col("preferred"), lambda c: c.desc()),
+               ("_b2", R.minute_of("last_seen"), lambda c: c.desc_nulls_last())]
+    return R.global_rank(pats.select("signature", "preferred", "last_seen"), order, buckets)
 
 
 def explorer_page(spark, base, page: int = 3, size: int = 50):
