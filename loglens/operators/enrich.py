@@ -47,8 +47,11 @@ def strip_blanks(c) -> "F.Column":
 
 def parse_json_message(view: DataFrame) -> DataFrame:
     """JSON object messages to their LogLevel / Message / Category fields."""
-    v = F.try_parse_json(strip_blanks(F.col("message")))
-    is_obj = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
+    text = strip_blanks(F.col("message"))
+    v = F.try_parse_json(text)
+    # The JSON reader stops after the first value; inside brackets, trailing text is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    is_obj = F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & whole, F.lit(False))
     return view.withColumn("_v", v).withColumn("is_json", is_obj).select(
         "*",
         F.when(F.col("is_json"), F.try_variant_get("_v", "$.LogLevel", "string")).alias("log_level_field"),
