@@ -34,11 +34,23 @@ def view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, base: str) -> DataFrame:
-    return E.enrich(T.log_view(spark, base), T.load_category_rules(spark, base))
+    """The enriched log view.
+
+    Enrichment is row-wise, and redelivered copies are identical, so copies
+    are removed after it: the de-duplicating shuffle then carries only the
+    columns a query goes on to use (often two short ones), not whole messages.
+    """
+    raw = T.log_rows(spark, base)
+    return T.dedup_log_rows(E.enrich(raw, T.load_category_rules(spark, base)))
+
+
+def per_message(spark: SparkSession, base: str, row_op) -> DataFrame:
+    """A row-wise operator (one row or none per message) applied before de-duplication."""
+    return T.dedup_log_rows(row_op(T.log_rows(spark, base)))
 
 
 def latency_rows(spark: SparkSession, base: str) -> DataFrame:
-    return XT.latency(view(spark, base))
+    return per_message(spark, base, XT.latency)
 
 
 def split_lit() -> "F.Column":
@@ -105,17 +117,17 @@ def latency_extract(spark, base):
 
 
 def system_metrics(spark, base):
-    return XT.system_metrics(view(spark, base)).select(
+    return per_message(spark, base, XT.system_metrics).select(
         "message_id", "timestamp", "source", "cpu", "mem", "disk", "network")
 
 
 def api_metrics(spark, base):
-    return XT.api_calls(view(spark, base)).select(
+    return per_message(spark, base, XT.api_calls).select(
         "message_id", "timestamp", "method", "endpoint", "status", "status_category")
 
 
 def cicd_metrics(spark, base):
-    return XT.cicd_runs(view(spark, base)).select("message_id", "timestamp", "status", "stage", "duration_s")
+    return per_message(spark, base, XT.cicd_runs).select("message_id", "timestamp", "status", "stage", "duration_s")
 
 
 def rum_metrics(spark, base):
@@ -226,7 +238,7 @@ def golden_signals(spark, base):
 
 
 def api_rows(spark, base):
-    return XT.api_calls(view(spark, base))
+    return per_message(spark, base, XT.api_calls)
 
 
 def api_status_kpis(spark, base):
@@ -253,7 +265,7 @@ def api_top_endpoints(spark, base, top: int = 15):
 
 
 def cicd_rows(spark, base):
-    return XT.cicd_runs(view(spark, base))
+    return per_message(spark, base, XT.cicd_runs)
 
 
 def cicd_kpis(spark, base):
@@ -287,7 +299,7 @@ def boxplot_stats(spark, base):
 
 
 def infra_kpis(spark, base):
-    m = XT.system_metrics(view(spark, base))
+    m = per_message(spark, base, XT.system_metrics)
     latest = F.struct(F.col("cpu").alias("cpu"), F.col("mem").alias("mem"))
     order = F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "message_id"))
     agg = m.agg(F.max("cpu").alias("max_cpu"), F.avg("mem").alias("avg_mem"), F.max("disk").alias("max_disk"),

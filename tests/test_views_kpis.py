@@ -203,7 +203,7 @@ def test_api_and_cicd_kpis(spark, base):
     box = C.boxplot_stats(spark, base).toPandas().set_index(["kind", "name"])
     for stage, grp in ci.groupby("stage"):
         row = box.loc[("stage", stage)]
-        assert np.isclose(row.median, np.percentile(grp.duration_s, 50)) and row.n == len(grp)
+        assert np.isclose(row["median"], np.percentile(grp.duration_s, 50)) and row["n"] == len(grp)
 
 
 def test_store_queries(spark, base):
