@@ -35,7 +35,12 @@ def capitalize(c: str | Column) -> Column:
 
 
 def log_level(message: str | Column = "message") -> Column:
-    """Level from a ``LogLevel`` field, else from keywords, else 'Não identificado'."""
+    """Level from a ``LogLevel`` field, else from keywords, else 'Não identificado', capitalised."""
+    return capitalize(raw_log_level(message))
+
+
+def raw_log_level(message: str | Column = "message") -> Column:
+    """Level word before capitalisation (compute once, then ``capitalize``)."""
     msg = col(message)
     low = F.lower(msg)
     by_keyword = None
@@ -43,7 +48,7 @@ def log_level(message: str | Column = "message") -> Column:
         cond = low.contains(needle)
         by_keyword = F.when(cond, F.lit(level)) if by_keyword is None else by_keyword.when(cond, F.lit(level))
     by_keyword = by_keyword.otherwise(F.lit(P.UNIDENTIFIED_LEVEL))
-    return capitalize(F.coalesce(extract(msg, P.LEVEL_FIELD), by_keyword))
+    return F.coalesce(extract(msg, P.LEVEL_FIELD), by_keyword)
 
 
 def category(rules: Sequence[dict], level: str | Column = "log_level",

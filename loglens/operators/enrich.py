@@ -18,7 +18,9 @@ ENRICHED_COLUMNS = ["message_id", "timestamp", "source", "message", "category",
 def enrich(view: DataFrame, rules: Sequence[dict]) -> DataFrame:
     """Adds message_length, log_level and category; every input column passes through."""
     return (view
-            .withColumns({"message_length": F.length("message"), "log_level": X.log_level("message")})
+            .withColumns({"message_length": F.length("message"), "_level": X.raw_log_level("message")})
+            .withColumn("log_level", X.capitalize("_level"))
+            .drop("_level")
             .withColumn("category", X.category(rules, "log_level", "message")))
 
 

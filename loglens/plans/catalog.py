@@ -34,19 +34,19 @@ def view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, base: str) -> DataFrame:
-    """The enriched log view.
+    """The enriched log view (see ``row_wise_then_dedup`` for where copies are removed).
 
-    Enrichment is row-wise, and redelivered copies are identical, so copies
-    are removed after it: the de-duplicating shuffle then carries only the
-    columns a query goes on to use (often two short ones), not whole messages.
+    Enrichment is row-wise and redelivered copies are identical, so on large
+    inputs copies are removed after it and the de-duplicating shuffle carries
+    only the columns a query goes on to use, not whole messages.
     """
-    raw = T.log_rows(spark, base)
-    return T.dedup_log_rows(E.enrich(raw, T.load_category_rules(spark, base)))
+    rules = T.load_category_rules(spark, base)
+    return T.row_wise_then_dedup(T.log_rows(spark, base), lambda rows: E.enrich(rows, rules))
 
 
 def per_message(spark: SparkSession, base: str, row_op) -> DataFrame:
     """A row-wise operator (one row or none per message) applied before de-duplication."""
-    return T.dedup_log_rows(row_op(T.log_rows(spark, base)))
+    return T.row_wise_then_dedup(T.log_rows(spark, base), row_op)
 
 
 def latency_rows(spark: SparkSession, base: str) -> DataFrame:
