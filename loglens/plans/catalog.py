@@ -679,16 +679,31 @@ def hourly_latency_percentiles(spark, base, accuracy: int = 10_000):
 
 
 def source_health_scorecard(spark, base):
-    e = enriched(spark, base).filter(F.col("source").isNotNull())
-    lat = X.latency_ms("message")
-    base_stats = e.groupBy("source").agg(
+    """Per source: rows, error rate, latency, incident sessions and new error signatures.
+
+    The per-row facts every part needs (level, latency, period signature) are
+    parsed once into a narrow table kept by a reliable checkpoint; the four
+    aggregates then read that table instead of parsing the messages again.
+    """
+    from loglens.session import materialize
+    e = enriched(spark, base)
+    is_err = F.col("log_level").isin(P.ERROR_LEVELS)
+    all_facts = materialize(e.select(
+        "source", "message_id", "timestamp", "log_level",
+        X.latency_ms("message").alias("latency_ms"),
+        F.when(is_err & F.col("timestamp").isNotNull(), X.error_signature("message", None)).alias("signature"),
+        F.when(F.col("timestamp").isNotNull(),
+               F.when(F.col("timestamp") >= split_lit(), "main").otherwise("ref")).alias("period")))
+    facts = all_facts.filter(F.col("source").isNotNull())
+    base_stats = facts.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("log_level").isin(P.ERROR_LEVELS)).alias("_err"),
-        F.avg(lat).alias("avg_latency_ms"),
-        F.percentile(lat, 0.95).alias("p95_latency_ms"))
-    incidents = S.incident_sessions(e).groupBy("source").agg(F.count(F.lit(1)).alias("incidents"))
-    errs = G.error_rows_by_period(e, split_lit())
-    new_sigs = G.new_signatures(errs)
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        F.percentile("latency_ms", 0.95).alias("p95_latency_ms"))
+    incidents = S.incident_sessions(facts).groupBy("source").agg(F.count(F.lit(1)).alias("incidents"))
+    errs = facts.filter(F.col("signature").isNotNull())
+    # signatures of rows without a source still count for the reference period
+    new_sigs = G.new_signatures(all_facts.filter(F.col("signature").isNotNull()))
     per_src_new = (errs.filter(F.col("period") == "main").select("source", "signature").distinct()
                    .join(new_sigs, "signature", "left_semi")
                    .groupBy("source").agg(F.count(F.lit(1)).alias("new_signatures")))
