@@ -25,57 +25,69 @@ def with_total(df: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def rare_rows(enriched: DataFrame, threshold: float = 0.01, width: int = 100) -> DataFrame:
-    """Rows whose number-masked signature holds less than ``threshold`` of all rows."""
+    """Rows whose number-masked signature holds less than ``threshold`` of all rows.
+
+    The total is the sum of the per-signature counts (a one-row aggregate of
+    the small count table), so the rows are scanned for counting only once;
+    rows of rare signatures are then kept by a semi-join.
+    """
     with_sig = enriched.withColumn("_sig", X.number_signature("message", width))
     counts = with_sig.groupBy("_sig").agg(F.count(F.lit(1)).alias("_n"))
-    rare = (with_total(counts, row_total(enriched))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    rare = (with_total(counts, total)
             .filter(F.col("_n") < F.lit(threshold) * F.col("_total")).select("_sig"))
     return with_sig.join(rare, "_sig", "left_semi").drop("_sig")
 
 
 def log_patterns(enriched: DataFrame, width: int = 200) -> DataFrame:
-    """One row per masked pattern: count, first/last seen, earliest example, sources, share."""
-    used = enriched.filter(F.col("timestamp").isNotNull()).withColumn(
-        "signature", X.pattern_signature("message", width))
-    earliest = F.min_by(F.struct("message", "log_level"), F.struct("timestamp", "message_id"))
-    grouped = used.groupBy("signature").agg(
-        F.count(F.lit(1)).alias("count"),
+    """One row per masked pattern of timed rows: count, first/last seen, earliest example, sources, share.
+
+    One aggregation over all rows: timed rows give the pattern facts, and
+    every row counts toward the total the share is taken of.
+    """
+    timed = F.col("timestamp").isNotNull()
+    rows = enriched.withColumn("signature", X.pattern_signature("message", width))
+    order = F.when(timed, F.struct("timestamp", "message_id"))
+    grouped = rows.groupBy("signature").agg(
+        F.count_if(timed).alias("count"),
+        F.count(F.lit(1)).alias("_all"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        earliest.alias("_first"),
-        F.array_sort(F.collect_set("source")).alias("sources"),
+        F.min_by(F.struct("message", "log_level"), order).alias("_first"),
+        F.array_sort(F.collect_set(F.when(timed, F.col("source")))).alias("sources"),
     )
-    return (with_total(grouped, row_total(enriched))
+    total = grouped.agg(F.sum("_all").alias("_total"))
+    return (with_total(grouped.filter(F.col("count") > 0), total)
             .select("signature", "count", "first_seen", "last_seen",
                     F.col("_first.message").alias("example_message"),
                     F.col("_first.log_level").alias("log_level"), "sources",
                     (F.lit(100.0) * F.col("count") / F.col("_total")).alias("percent")))
 
 
-def incident_rows(enriched: DataFrame) -> DataFrame:
-    """Error-level rows with a time; when the view has none, rows that read like errors.
+def incident_groups(enriched: DataFrame, width: int = 150, max_sources: int = 3) -> DataFrame:
+    """Error rows grouped by signature; rows that only read like errors are used when no row has an error level.
 
-    The choice is made inside the plan from a one-row count, not by a
-    driver-side branch.
+    Both groupings come from one aggregation keyed by (kind, signature); the
+    kind actually reported is chosen from the small grouped table.
     """
     timed = enriched.filter(F.col("timestamp").isNotNull())
     is_err = F.col("log_level").isin(P.CRITICAL_LEVELS)
-    flag = timed.agg(F.count_if(is_err).alias("_errors"))
-    fallback = F.coalesce(F.col("message").rlike(P.INCIDENT_FALLBACK), F.lit(False))
-    return (with_total(timed, flag)
-            .filter(F.when(F.col("_errors") > 0, is_err).otherwise(fallback))
-            .drop("_errors"))
-
-
-def incident_groups(enriched: DataFrame, width: int = 150, max_sources: int = 3) -> DataFrame:
-    rows = incident_rows(enriched).withColumn("signature", X.error_signature("message", width))
-    return rows.groupBy("signature").agg(
+    reads_like = F.coalesce(F.col("message").rlike(P.INCIDENT_FALLBACK), F.lit(False))
+    kinds = F.filter(F.array(F.when(is_err, F.lit("level")), F.when(reads_like, F.lit("text"))),
+                     lambda k: k.isNotNull())
+    rows = (timed.withColumn("signature", X.error_signature("message", width))
+            .select("*", F.explode(kinds).alias("_kind")))
+    grouped = rows.groupBy("_kind", "signature").agg(
         F.count(F.lit(1)).alias("count"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.min_by("message", F.struct("timestamp", "message_id")).alias("example_message"),
         F.slice(F.array_sort(F.collect_set("source")), 1, max_sources).alias("sources"),
     )
+    has_level = grouped.agg(F.max(F.col("_kind") == "level").alias("_has_level"))
+    chosen = with_total(grouped, has_level).filter(
+        F.col("_kind") == F.when(F.coalesce("_has_level", F.lit(False)), "level").otherwise("text"))
+    return chosen.select("signature", "count", "first_seen", "last_seen", "example_message", "sources")
 
 
 def error_rows_by_period(enriched: DataFrame, split) -> DataFrame:

@@ -44,9 +44,13 @@ def enriched(spark: SparkSession, base: str) -> DataFrame:
     return T.row_wise_then_dedup(T.log_rows(spark, base), lambda rows: E.enrich(rows, rules))
 
 
-def per_message(spark: SparkSession, base: str, row_op) -> DataFrame:
-    """A row-wise operator (one row or none per message) applied before de-duplication."""
-    return T.row_wise_then_dedup(T.log_rows(spark, base), row_op)
+def per_message(spark: SparkSession, base: str, row_op, keys: tuple = ("message_id",)) -> DataFrame:
+    """A row-wise operator over the log rows with redelivered copies removed (see ``row_wise_then_dedup``)."""
+    return T.row_wise_then_dedup(T.log_rows(spark, base), row_op, keys)
+
+
+def rum_rows(spark: SparkSession, base: str) -> DataFrame:
+    return per_message(spark, base, XT.rum_events, ("message_id", "ordinal"))
 
 
 def latency_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +72,7 @@ def normalize_columns(spark, base):
 
 
 def mask_pii(spark, base):
-    return view(spark, base).select("message_id", X.mask_pii("message").alias("masked_message"))
+    return per_message(spark, base, lambda r: r.select("message_id", X.mask_pii("message").alias("masked_message")))
 
 
 def parse_json_message(spark, base):
@@ -83,11 +87,12 @@ def json_row_level_category(spark, base):
 
 
 def trace_id_extract(spark, base):
-    return view(spark, base).select("message_id", X.trace_id("message").alias("trace_id"))
+    return per_message(spark, base, lambda r: r.select("message_id", X.trace_id("message").alias("trace_id")))
 
 
 def url_host(spark, base):
-    return XT.url_hosts(view(spark, base).select("message_id", "message")).select("message_id", "ordinal", "host")
+    return per_message(spark, base, lambda r: XT.url_hosts(r.select("message_id", "message")).select(
+        "message_id", "ordinal", "host"), ("message_id", "ordinal"))
 
 
 def explorer_prepare(spark, base):
@@ -131,7 +136,7 @@ def cicd_metrics(spark, base):
 
 
 def rum_metrics(spark, base):
-    return XT.rum_events(view(spark, base)).select(
+    return rum_rows(spark, base).select(
         "message_id", "ordinal", "timestamp", "type", "name", "value", "details")
 
 
@@ -143,8 +148,9 @@ def metric_definitions(spark, base) -> list[dict]:
 
 
 def custom_metrics(spark, base):
-    return XT.custom_metric_values(view(spark, base), metric_definitions(spark, base)).select(
-        "metric_id", "message_id", "timestamp", "value")
+    defs = metric_definitions(spark, base)
+    return per_message(spark, base, lambda r: XT.custom_metric_values(r, defs).select(
+        "metric_id", "message_id", "timestamp", "value"), ("metric_id", "message_id"))
 
 
 def metric_threshold_breach(spark, base):
@@ -292,7 +298,7 @@ def five_numbers(df, kind: str, name_col: str, value_col: str):
 
 
 def boxplot_stats(spark, base):
-    vitals = XT.rum_events(view(spark, base)).filter(F.col("type") == "vital")
+    vitals = rum_rows(spark, base).filter(F.col("type") == "vital")
     stages = cicd_rows(spark, base)
     return five_numbers(vitals, "vital", "name", "value").unionByName(
         five_numbers(stages, "stage", "stage", "duration_s"))
@@ -330,8 +336,9 @@ def trace_summary(spark, base):
 
 
 def top_traces(spark, base, top: int = 15):
-    rows = view(spark, base).select(X.normalized_trace_id(X.trace_id("message")).alias("trace_id")).filter(
-        F.col("trace_id").isNotNull())
+    rows = per_message(spark, base, lambda r: r.select(
+        "message_id", X.normalized_trace_id(X.trace_id("message")).alias("trace_id")).filter(
+        F.col("trace_id").isNotNull()))
     return (rows.groupBy("trace_id").agg(F.count(F.lit(1)).alias("events"))
             .orderBy(F.col("events").desc(), F.col("trace_id")).limit(top))
 
@@ -341,12 +348,12 @@ def top_stacks(spark, base, top: int = 20):
 
 
 def js_error_counts(spark, base):
-    return (XT.rum_events(view(spark, base)).filter(F.col("type") == "js_error")
+    return (rum_rows(spark, base).filter(F.col("type") == "js_error")
             .groupBy("name").agg(F.count(F.lit(1)).alias("count")))
 
 
 def rum_vitals(spark, base):
-    return (XT.rum_events(view(spark, base)).filter(F.col("type") == "vital")
+    return (rum_rows(spark, base).filter(F.col("type") == "vital")
             .groupBy("name").agg(F.count(F.lit(1)).alias("samples"), F.avg("value").alias("mean_value")))
 
 

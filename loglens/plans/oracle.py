@@ -61,7 +61,49 @@ SELECT message_id,
 FROM {LOG_VIEW}
 """
 
+LATENCY_ROWS = f"""
+(SELECT message_id, "timestamp", source,
+        TRY_CAST(regexp_extract(message, '(?i)(?:duration|time|took)[:=]\\s*(\\d+(?:\\.\\d+)?)(?:\\s*(ms|s|us|µs))?', 1) AS DOUBLE) AS v,
+        lower(regexp_extract(message, '(?i)(?:duration|time|took)[:=]\\s*(\\d+(?:\\.\\d+)?)(?:\\s*(ms|s|us|µs))?', 2)) AS u
+ FROM {LOG_VIEW}
+ WHERE regexp_matches(message, '(?i)(?:duration|time|took)[:=]\\s*\\d'))
+"""
+
+LATENCY_MS = "CASE WHEN u = 's' THEN v * 1000 WHEN u IN ('us', 'µs') THEN v / 1000 ELSE v END"
+
+LATENCY_EXTRACT_SQL = f"""
+SELECT message_id, "timestamp", source, {LATENCY_MS} AS latency_ms FROM {LATENCY_ROWS}
+"""
+
+LATENCY_SUMMARY_SQL = f"""
+WITH l AS (SELECT {LATENCY_MS} AS x FROM {LATENCY_ROWS})
+SELECT count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95,
+       quantile_cont(x, 0.99) AS p99, max(x) AS max
+FROM l
+"""
+
+BOTTLENECKS_SQL = f"""
+WITH l AS (SELECT source, {LATENCY_MS} AS x FROM {LATENCY_ROWS})
+SELECT source, count(*) AS slow_count, avg(x) AS avg_latency, max(x) AS max_latency,
+       quantile_cont(x, 0.95) AS p95_latency
+FROM l WHERE x > 1000 GROUP BY source
+"""
+
+METRIC_HISTORY_SQL = """
+WITH t AS (SELECT max("timestamp") AS m FROM metric_values)
+SELECT v.metric_id, v."timestamp", v.value
+FROM metric_values v, t
+WHERE v.metric_id IN (SELECT metric_id FROM metric_defs WHERE name = 'cpu_percent')
+  AND v."timestamp" >= t.m - INTERVAL 7 DAY
+ORDER BY v."timestamp"
+"""
+
 ORACLE_SQL = {
+    "latency_extract": LATENCY_EXTRACT_SQL,
+    "latency_summary": LATENCY_SUMMARY_SQL,
+    "bottlenecks": BOTTLENECKS_SQL,
+    "metric_history": METRIC_HISTORY_SQL,
     "normalize_columns": NORMALIZE_COLUMNS_SQL,
     "request_log_parse": REQUEST_LOG_PARSE_SQL,
     "metric_threshold_breach": METRIC_THRESHOLD_BREACH_SQL,

@@ -17,7 +17,7 @@ TABLES = ["log_rows", "access_lines", "metric_values", "metric_defs", "analysis_
 def canon(df: pd.DataFrame) -> list:
     df = naive_utc(df)
     rows = [tuple(None if (isinstance(x, float) and pd.isna(x)) or x is pd.NaT else
-                  (round(x, 9) if isinstance(x, float) else x) for x in r) for r in df.itertuples(index=False)]
+                  (float(f"{x:.10g}") if isinstance(x, float) else x) for x in r) for r in df.itertuples(index=False)]
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
