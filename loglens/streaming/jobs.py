@@ -331,3 +331,47 @@ def stream_live_filter(spark, base, root=None, trigger=None, levels=("ERROR", "W
             .select(*keys, "message", "duration").orderBy(F.col("point_time").desc()))
 
 
+
+
+WATCHDOG_SCHEMA = ("opened_at timestamp, resolved_at timestamp, rows long, alert_message_id string, "
+                   "alert_source string, alert_body string")
+
+
+def watchdog_alerts(spark, base, root=None, trigger=None, gap_s: int = 600):
+    """Watchdog over the log stream: incidents of critical rows, alert body of the newest row.
+
+    Rows that mention an error word are selected first (a cheap superset),
+    then confirmed by the derived level.  Critical rows of all sources form
+    incidents (session windows with a 600 s gap); an incident resolves 600 s
+    after its last row.  The session state lives in the checkpoint, and every
+    micro-batch rewrites the alerts table with the current incidents, so the
+    table always holds open and resolved incidents and a restart continues.
+    """
+    root = root or run_dir(spark, "watchdog")
+    rules = TB.load_category_rules(spark, base)
+    rows = stream_log_rows(spark, base)
+    # Cheap first pass; every row whose derived level is critical contains one of these words.
+    suspicious = F.coalesce(F.col("message").rlike(P.CRITICAL_TEXT), F.lit(False))
+    critical = E.enrich(rows.filter(suspicious), rules).filter(F.col("log_level").isin(P.CRITICAL_LEVELS))
+    with_body = critical.withColumn("_body", E.format_alert_body(critical))
+    latest = F.max_by(F.struct("message_id", "source", "_body"), F.struct("timestamp", "message_id"))
+    # one incident line for all sources; session windows need a grouping key
+    scope = F.when(F.col("timestamp").isNotNull(), F.lit("all")).alias("_scope")
+    incidents = (with_body.groupBy(scope, F.session_window("timestamp", f"{gap_s} seconds").alias("w"))
+                 .agg(F.count(F.lit(1)).alias("rows"), latest.alias("_latest"))
+                 .select(F.col("w.start").alias("opened_at"), F.col("w.end").alias("resolved_at"), "rows",
+                         F.col("_latest.message_id").alias("alert_message_id"),
+                         F.col("_latest.source").alias("alert_source"),
+                         F.col("_latest._body").alias("alert_body")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/alerts/batch_id={batch_id}")
+
+    run(incidents.writeStream.outputMode("complete").queryName("watchdog")
+        .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write_batch), trigger,
+        f"{root}/progress")
+    last = max(_batches(spark, f"{root}/alerts"), default=None)
+    if last is None:
+        return spark.createDataFrame([], WATCHDOG_SCHEMA).drop("alert_body")
+    return spark.read.schema(WATCHDOG_SCHEMA).parquet(f"{root}/alerts/batch_id={last}").select(
+        "opened_at", "resolved_at", "rows", "alert_message_id", "alert_source")

@@ -70,3 +70,12 @@ def test_collector_points(spark, sf01, tmp_path):
             rows.append((f, n, "unknown", "unknown", None, t, None))
     exp = pd.DataFrame(rows, columns=["file_path", "line_no", "level", "source", "trace_id", "message", "duration_ms"])
     assert_frames_match(exp, got, ["file_path", "line_no"], ["level", "source", "trace_id", "message", "duration_ms"])
+
+
+def test_stream_watchdog_matches_batch_and_restarts(spark, base, tmp_path):
+    root = str(tmp_path / "w")
+    got = S.watchdog_alerts(spark, base, root).toPandas()
+    batch = C.watchdog_alerts(spark, base).toPandas()
+    assert_frames_match(batch, got, "opened_at", ["resolved_at", "rows", "alert_message_id", "alert_source"])
+    again = S.watchdog_alerts(spark, base, root).toPandas()
+    assert_frames_match(got, again, "opened_at", ["resolved_at", "rows", "alert_message_id", "alert_source"])
