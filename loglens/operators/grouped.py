@@ -117,11 +117,20 @@ def cooldown_chain(pdf: pd.DataFrame, cooldown_us: int) -> pd.DataFrame:
     })
 
 
-def health_events(pdf: pd.DataFrame, limit: float, resend_us: int) -> pd.DataFrame:
-    """Alert / recovered events of one metric kind walked in time order."""
+def health_events(pdf: pd.DataFrame, limit: float, resend_us: int, with_state: bool = False) -> pd.DataFrame:
+    """Alert / recovered events of one metric kind walked in time order.
+
+    With ``with_state`` the walk starts from the columns ``_in_alert`` and
+    ``_last_sent`` (state left by earlier input) and the returned frame also
+    carries the state after the walk on every row.
+    """
     pdf = pdf.sort_values(["_t", "message_id"])
     rows = []
     in_alert, last_sent = False, None
+    if with_state and len(pdf):
+        in_alert = bool(pdf["_in_alert"].iloc[0]) if not pd.isna(pdf["_in_alert"].iloc[0]) else False
+        ls = pdf["_last_sent"].iloc[0]
+        last_sent = None if pd.isna(ls) else int(ls)
     for t, mid, v in zip(pdf["_t"].to_numpy(), pdf["message_id"].to_numpy(), pdf["value"].to_numpy()):
         if v > limit:
             if not in_alert or last_sent is None or t - last_sent >= resend_us:
@@ -132,13 +141,20 @@ def health_events(pdf: pd.DataFrame, limit: float, resend_us: int) -> pd.DataFra
             rows.append(("recovered", int(t), float(v), mid))
             in_alert = False
     kind = pdf["kind"].iloc[0] if len(pdf) else None
-    return pd.DataFrame({
+    out = pd.DataFrame({
         "kind": [kind] * len(rows),
         "event": [r[0] for r in rows],
         "event_time": pd.to_datetime(pd.Series([r[1] for r in rows], dtype="int64"), unit="us", utc=True),
         "value": pd.Series([r[2] for r in rows], dtype="float64"),
         "message_id": [r[3] for r in rows],
     })
+    if with_state:
+        # one extra row carries the state after the walk
+        state = pd.DataFrame({"kind": [kind], "event": ["_state"], "event_time": pd.to_datetime(
+            pd.Series([last_sent if last_sent is not None else 0], dtype="int64"), unit="us", utc=True),
+            "value": [1.0 if in_alert else 0.0], "message_id": [None if last_sent is None else "sent"]})
+        out = pd.concat([out, state], ignore_index=True)
+    return out
 
 
 def _register_by_value() -> None:

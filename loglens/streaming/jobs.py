@@ -375,3 +375,50 @@ def watchdog_alerts(spark, base, root=None, trigger=None, gap_s: int = 600):
         return spark.createDataFrame([], WATCHDOG_SCHEMA).drop("alert_body")
     return spark.read.schema(WATCHDOG_SCHEMA).parquet(f"{root}/alerts/batch_id={last}").select(
         "opened_at", "resolved_at", "rows", "alert_message_id", "alert_source")
+
+
+HEALTH_SCHEMA = "kind string, event string, event_time timestamp, value double, message_id string"
+
+
+def infra_health_alerts(spark, base, root=None, trigger=None, limit: float = 90.0, resend_s: int = 3600):
+    """Host health alerts per metric kind as metric rows stream in; the per-kind state survives restarts.
+
+    Each micro-batch reads the state left by the previous batch (in alert,
+    last alert time per kind: a two-row versioned table), walks its metric
+    samples per kind in time order, writes its events and the new state under
+    its batch id.
+    """
+    from loglens.operators import sessions as SS
+    root = root or run_dir(spark, "infra_health")
+    us = resend_s * 1_000_000
+    state_schema = "kind string, _in_alert boolean, _last_sent long"
+
+    def walk(pdf):
+        return grouped.health_events(pdf, limit, us, with_state=True)
+
+    def health_batch(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        prev = [b for b in _batches(sp, f"{root}/state") if b < batch_id]
+        state = (sp.read.schema(state_schema).parquet(f"{root}/state/batch_id={max(prev)}") if prev
+                 else sp.createDataFrame([], state_schema))
+        samples = SS.metric_samples(batch).select("kind", F.unix_micros("timestamp").alias("_t"), "message_id",
+                                                   "value")
+        walked = samples.join(state, "kind", "left").groupBy("kind").applyInPandas(walk, HEALTH_SCHEMA).cache()
+        walked.filter(F.col("event") != "_state").write.mode("overwrite").parquet(
+            f"{root}/events/batch_id={batch_id}")
+        new_state = walked.filter(F.col("event") == "_state").select(
+            "kind", (F.col("value") > 0).alias("_in_alert"),
+            F.when(F.col("message_id").isNotNull(), F.unix_micros("event_time")).alias("_last_sent"))
+        state.join(new_state, "kind", "left_anti").unionByName(new_state).write.mode("overwrite").parquet(
+            f"{root}/state/batch_id={batch_id}")
+        walked.unpersist()
+
+    rows = (table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
+            .filter(F.col("timestamp").isNotNull())
+            .withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["message_id"]))
+    run(rows.writeStream.queryName("infra_health").option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(health_batch), trigger, f"{root}/progress")
+    if not _batches(spark, f"{root}/events"):
+        return spark.createDataFrame([], HEALTH_SCHEMA)
+    return spark.read.schema(HEALTH_SCHEMA).parquet(f"{root}/events").select(
+        "kind", "event", "event_time", "value", "message_id")

@@ -79,3 +79,13 @@ def test_stream_watchdog_matches_batch_and_restarts(spark, base, tmp_path):
     assert_frames_match(batch, got, "opened_at", ["resolved_at", "rows", "alert_message_id", "alert_source"])
     again = S.watchdog_alerts(spark, base, root).toPandas()
     assert_frames_match(got, again, "opened_at", ["resolved_at", "rows", "alert_message_id", "alert_source"])
+
+
+def test_stream_infra_health_matches_batch_and_restarts(spark, base, tmp_path):
+    root = str(tmp_path / "h")
+    got = S.infra_health_alerts(spark, base, root).toPandas()
+    batch = C.infra_health_alerts(spark, base).toPandas()
+    key = ["kind", "event_time", "message_id"]
+    assert_frames_match(batch, got, key, ["event", "value"])
+    again = S.infra_health_alerts(spark, base, root).toPandas()
+    assert_frames_match(got, again, key, ["event", "value"])
