@@ -175,6 +175,11 @@ def collector_points(lines: DataFrame) -> DataFrame:
     })
 
 
+def strip_ws(c) -> "F.Column":
+    """Leading and trailing whitespace removed (tabs and newlines too, unlike ``trim``)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def stack_paths(enriched: DataFrame) -> DataFrame:
     """Stack path of each error/warning row: frames root-to-leaf joined by ';'.
 
@@ -194,8 +199,8 @@ def stack_paths(enriched: DataFrame) -> DataFrame:
         py_method = F.coalesce(F.nullif(F.regexp_extract(f, P.PY_FRAME, 2), F.lit("")), F.lit("unknown"))
         java_body = F.regexp_replace(F.regexp_extract(f, r"(?i)^\s*at\s+(.*)$", 1), r"\(.*$", "")
         return (F.when(f.startswith('File "'), F.concat(py_name, F.lit(":"), py_method))
-                 .when(f.rlike(r"(?i)^\s*at\s"), F.trim(java_body))
-                 .otherwise(F.trim(f)))
+                 .when(f.rlike(r"(?i)^\s*at\s"), strip_ws(java_body))
+                 .otherwise(strip_ws(f)))
 
     is_java = F.exists(frames, lambda f: f.rlike(r"(?i)^\s*at\s"))
     cleaned = F.transform(frames, clean)

@@ -144,7 +144,7 @@ def load_category_rules(spark: SparkSession, base: str) -> list[dict]:
     """Rule configuration for the category expression, read in rule order.
 
     The table is configuration (a handful of rows); it is validated and
-    brought to the driver once so categorisation compiles into one CASE.
+    brought to the Spark driver once so categorisation compiles into one CASE.
     """
     rows = category_rules_table(spark, base).limit(MAX_CONFIG_ROWS + 1).collect()
     if len(rows) > MAX_CONFIG_ROWS:

@@ -16,10 +16,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from loglens.functions import patterns as P
-from loglens.functions import text as X
 from loglens.operators import enrich as E
 from loglens.operators import extract as XT
 from loglens.operators import grouped
