@@ -152,3 +152,23 @@ def test_latency_statistics(spark, base):
     assert_frames_match(exp.reset_index(), got, "source", ["slow_count", "avg_latency", "max_latency", "p95_latency"])
     hist = C.latency_histogram(spark, base).toPandas()
     assert hist["count"].sum() == len(x) and hist.bin.between(1, 30).all()
+
+
+def test_hourly_latency_percentiles_rank_bound(spark, base):
+    v = log_view_pd(base).reset_index(drop=True)
+    v["lat"] = [ref.latency(m) for m in v.message]
+    v = v[v.lat.notna() & v.timestamp.notna() & v.source.notna()].copy()
+    v["hour"] = v.timestamp.dt.floor("h").dt.tz_localize(None)
+    got = C.hourly_latency_percentiles(spark, base).toPandas()
+    got["hour"] = got.hour_start.astype("datetime64[us]")
+    groups = {k: np.sort(g.lat.to_numpy()) for k, g in v.groupby(["source", "hour"])}
+    assert len(got) == len(groups)
+    for _, r in got.iterrows():
+        vals = groups[(r.source, r.hour)]
+        n = len(vals)
+        assert r.n == n and r["min"] == vals[0] and r["max"] == vals[-1]
+        for q, col in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            lo = np.searchsorted(vals, r[col], side="left") + 1
+            hi = np.searchsorted(vals, r[col], side="right")
+            assert hi >= lo, f"{col} is not a value of the group"
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
