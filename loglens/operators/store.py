@@ -38,11 +38,12 @@ def retention(store: DataFrame, retention_days: int = 30, max_rows: int = 100_00
     newest = parsed.agg(F.max("_ts").alias("_max"))
     kept = parsed.crossJoin(F.broadcast(newest)).filter(
         F.col("_ts") >= F.col("_max") - F.make_interval(days=F.lit(retention_days)))
-    n = kept.agg(F.count(F.lit(1)).alias("_n"))
-    capped = kept.orderBy(F.col("_ts").desc(), F.col("log_hash")).limit(keep_rows)
-    over = kept.crossJoin(F.broadcast(n)).filter(F.col("_n") <= max_rows)
-    under = capped.crossJoin(F.broadcast(n)).filter(F.col("_n") > max_rows)
-    return over.unionByName(under).select(*STORE_COLUMNS)
+    from loglens.operators.topk import top_k
+    n = kept.count()
+    if n <= max_rows:
+        return kept.select(*STORE_COLUMNS)
+    keyed = kept.withColumn("_age", -F.unix_micros("_ts"))
+    return top_k(keyed, "_age", keep_rows, [F.col("_age"), F.col("log_hash")]).select(*STORE_COLUMNS)
 
 
 def search(store: DataFrame, query: str | None = None, source: str | None = None,
@@ -64,8 +65,11 @@ def search(store: DataFrame, query: str | None = None, source: str | None = None
 
 
 def recent(store: DataFrame, limit: int = 50_000) -> DataFrame:
-    return (with_parsed_time(store).orderBy(F.col("_ts").desc_nulls_last(), F.col("log_hash"))
-            .limit(limit).select(*STORE_COLUMNS))
+    """The newest ``limit`` rows (unknown times last, ties by log_hash)."""
+    from loglens.operators.topk import top_k
+    keyed = with_parsed_time(store).withColumn("_age", -F.unix_micros("_ts"))
+    order = [F.col("_age").asc_nulls_last(), F.col("log_hash")]
+    return top_k(keyed, "_age", limit, order).select(*STORE_COLUMNS)
 
 
 def metric_history(values: DataFrame, defs: DataFrame, name: str, days: int = 7) -> DataFrame:

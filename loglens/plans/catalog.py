@@ -621,10 +621,19 @@ def scatter_sample(spark, base, n: int = 2000):
 
 
 def priority_sample(spark, base, budget: int = 50_000, seed: int | None = None):
-    """All error rows first, then a uniform random sample of the rest, exactly min(budget, rows)."""
+    """All error rows first, then a uniform random sample of the rest, exactly min(budget, rows).
+
+    Each row gets a uniform key from a seeded hash of its id (errors below
+    every other row); the ``budget`` smallest keys are kept.  A new seed is
+    drawn per call unless one is given.
+    """
+    import random
+    from loglens.operators.topk import top_k
+    seed = random.randrange(1 << 30) if seed is None else seed
     e = enriched(spark, base).select("message_id", F.col("log_level").isin(P.CRITICAL_LEVELS).alias("is_error"))
-    key = F.when(F.col("is_error"), F.lit(0.0), ).otherwise(F.lit(1.0)) + F.rand(seed)
-    return e.withColumn("_k", key).orderBy("_k").limit(budget).drop("_k")
+    u = (F.xxhash64(F.col("message_id"), F.lit(seed)).cast("double") / 2.0 ** 64) + 0.5
+    keyed = e.withColumn("_k", F.when(F.col("is_error"), u).otherwise(u + 1.0))
+    return top_k(keyed, "_k", budget, [F.col("_k"), F.col("message_id")]).drop("_k")
 
 
 def metric_history(spark, base, metric: str = "cpu_percent", days: int = 7):

@@ -229,3 +229,17 @@ def test_analysis_cache_lookup(spark, base):
         assert got.loc[mid, "hit"] == hit
         score = cache.loc[h, "feedback_score"] if hit else None
         assert got.loc[mid, "feedback_score"] == (0 if score is None or pd.isna(score) else score)
+
+
+def test_store_retention(spark, base):
+    from loglens.operators import store as ST
+    st = pd.read_parquet(f"{base}/stored_logs.parquet")
+    ok = st.timestamp.str.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?")
+    st["ts"] = pd.to_datetime(st.timestamp.where(ok), errors="coerce", format="mixed")
+    st = st[st.ts.notna()]
+    for days, max_rows, keep in [(30, 100_000, 50_000), (10, 100, 50)]:
+        kept = st[st.ts >= st.ts.max() - pd.Timedelta(days=days)]
+        if len(kept) > max_rows:
+            kept = kept.sort_values(["ts", "log_hash"], ascending=[False, True]).head(keep)
+        got = ST.retention(spark.read.parquet(f"{base}/stored_logs.parquet"), days, max_rows, keep).toPandas()
+        assert sorted(got.log_hash) == sorted(kept.log_hash)
