@@ -211,3 +211,35 @@ def test_periodicity_finds_planted_period(spark, tmp_path):
     assert len(got) >= 1
     assert abs(got.period_min.iloc[0] - 30.0) < 0.5
     assert pa and pq
+
+
+def test_alert_cooldown_join_path_equals_walk(spark, base):
+    from loglens.operators import sessions as S
+    e = C.enriched(spark, base)
+    walk = S.alert_cooldown(e).toPandas()
+    joined = S.alert_cooldown(e, sequential_limit=0).toPandas()
+    for df in (walk, joined):
+        df["t"] = df.alert_time.astype("datetime64[us]").astype("int64")
+    assert_frames_match(walk, joined, ["source", "t", "message_id"], ["suppressed"])
+
+
+def test_cooldown_chain_on_dense_made_up_times(spark):
+    """Candidate times made up for the test: dense, evenly spaced and with bursts."""
+    from loglens.operators.cooldown import cooldown_alerts
+    import random
+    rnd = random.Random(7)
+    times = sorted(set([i * 600_000_000 for i in range(200)] + [rnd.randrange(0, 200 * 600_000_000) for _ in range(500)]))
+    sparse = sorted(set(rnd.randrange(0, 400 * 3_600_000_000) for _ in range(60)))
+    rows = [("k", t, f"id{t}", 1 + (t % 3 == 0)) for t in times] + [("s", t, f"s{t}", 1) for t in sparse]
+    df = spark.createDataFrame(rows, "source string, t long, message_id string, _n long")
+    got = cooldown_alerts(df, "source", 3_600_000_000).orderBy("source", "t").collect()
+    exp = []
+    for key in ("k", "s"):
+        last, skipped = None, 0
+        for _, t, mid, n in (r for r in rows if r[0] == key):
+            if last is None or t - last >= 3_600_000_000:
+                exp.append((key, t, skipped))
+                last, skipped = t, n - 1
+            else:
+                skipped += n
+    assert [(r.source, r.t, r.suppressed) for r in got] == exp
