@@ -157,6 +157,28 @@ def health_events(pdf: pd.DataFrame, limit: float, resend_us: int, with_state: b
     return out
 
 
+def file_digests(batches):
+    """SHA-256 of each file rebuilt from its lines, fed in (file_path, line_no) order.
+
+    Consumes the partition as a stream of Arrow batches and updates one digest
+    at a time, so memory stays bounded by the batch size, whatever the file size.
+    """
+    import hashlib
+
+    current, digest, lines = None, None, 0
+    for pdf in batches:
+        for path, line in zip(pdf["file_path"].to_numpy(), pdf["line"].to_numpy()):
+            if path != current:
+                if current is not None:
+                    yield pd.DataFrame({"file_path": [current], "lines": [lines], "sha256": [digest.hexdigest()]})
+                current, digest, lines = path, hashlib.sha256(), 0
+            digest.update(line.encode("utf-8"))
+            digest.update(b"\n")
+            lines += 1
+    if current is not None:
+        yield pd.DataFrame({"file_path": [current], "lines": [lines], "sha256": [digest.hexdigest()]})
+
+
 def _register_by_value() -> None:
     import sys
 

@@ -667,12 +667,16 @@ def tsdb_range_pivot(spark, base, range_hours: int = 24, levels=None, search: st
 
 
 def file_integrity(spark, base):
-    lines = T.table(spark, base, "collector_lines")
-    per_file = lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_l"))
-    content = F.concat(F.array_join(F.transform("_l", lambda x: x["line"]), "\n"), F.lit("\n"))
-    return per_file.select("file_path", "lines", F.sha2(content.cast("binary"), 256).alias("sha256"))
+    """SHA-256 of each collected file, rebuilt as its lines in order, each followed by a newline.
+
+    Lines are hash-partitioned by file and sorted by line number inside each
+    partition; the digest is updated batch by batch, so no file is ever held
+    whole in memory.
+    """
+    from loglens.operators import grouped
+    lines = T.table(spark, base, "collector_lines").select("file_path", "line_no", "line")
+    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    return ordered.mapInPandas(grouped.file_digests, "file_path string, lines long, sha256 string")
 
 
 def category_rules_load(spark, base):
