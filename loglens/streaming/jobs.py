@@ -161,18 +161,25 @@ def stream_sessions(spark, base, root=None, trigger=None, gap: str = "600 second
 
 
 def stream_zscore(spark, base, root=None, trigger=None, z_threshold: float = 3.0):
-    """Minute counts per source are streamed to a table first; z-scores then run per source on it."""
+    """Minute counts per source are streamed to a table first; z-scores then run per source on it.
+
+    Each source's minutes from its first to its last are filled with 0 and
+    scored against the trailing 60 minutes; rows without a source form their
+    own series.
+    """
     root = root or run_dir(spark, "stream_zscore")
-    counts = stream_volume(spark, base, f"{root}/volume", trigger).filter(F.col("source").isNotNull())
-    series = TS.bucket_counts(counts.select("source", F.col("window_start").alias("timestamp"),
-                                            F.col("count").alias("_c")), 60, keys=("source",))
-    # bucket_counts counts rows; weight every minute by its streamed count instead
-    weighted = series.join(counts.select("source", F.unix_seconds("window_start").alias("bucket"),
-                                         F.col("count").alias("_c")), ["source", "bucket"], "left")
-    filled = weighted.select("source", "bucket", F.coalesce("_c", F.lit(0)).cast("long").alias("count"))
-    scored = TS.rolling_zscore(filled, keys=("source",))
+    counts = stream_volume(spark, base, f"{root}/volume", trigger).select(
+        F.coalesce("source", F.lit("")).alias("_key"), F.col("source").isNull().alias("_nokey"),
+        F.unix_seconds("window_start").alias("bucket"), "count")
+    keys = ["_key", "_nokey"]
+    bounds = counts.groupBy(*keys).agg(F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"))
+    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(60).cast("long"))).alias("bucket"))
+    filled = grid.join(counts, [*keys, "bucket"], "left").select(
+        *keys, "bucket", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    scored = TS.rolling_zscore(filled, keys=tuple(keys))
     return scored.filter(F.col("z") > z_threshold).select(
-        "source", F.timestamp_seconds("bucket").alias("window_start"), "count", "z")
+        F.when(~F.col("_nokey"), F.col("_key")).alias("source"),
+        F.timestamp_seconds("bucket").alias("window_start"), "count", "z")
 
 
 def _ingest_stream(spark, base, root, trigger, with_metrics: bool):

@@ -89,3 +89,23 @@ def test_stream_infra_health_matches_batch_and_restarts(spark, base, tmp_path):
     assert_frames_match(batch, got, key, ["event", "value"])
     again = S.infra_health_alerts(spark, base, root).toPandas()
     assert_frames_match(got, again, key, ["event", "value"])
+
+
+def test_stream_zscore_matches_pandas(spark, base, tmp_path):
+    import numpy as np
+    v = C.view(spark, base).filter("timestamp is not null").selectExpr(
+        "source", "date_trunc('minute', timestamp) AS m").groupBy("source", "m").count().toPandas()
+    rows = []
+    for src, g in v.groupby(v.source.fillna("\\0"), dropna=False):
+        s = g.set_index("m")["count"].sort_index()
+        s = s.reindex(pd.date_range(s.index.min(), s.index.max(), freq="min"), fill_value=0).astype(float)
+        mean, sd = s.rolling(60, min_periods=1).mean(), s.rolling(60, min_periods=1).std()
+        z = (s - mean) / sd
+        z[(sd == 0) | sd.isna()] = np.nan
+        for m, val in z[z > 3].items():
+            rows.append((None if src == "\\0" else src, m, int(s[m]), val))
+    exp = pd.DataFrame(rows, columns=["source", "window_start", "count", "z"])
+    got = S.stream_zscore(spark, base, str(tmp_path / "z")).toPandas()
+    exp["source"] = exp.source.fillna("<none>")
+    got["source"] = got.source.fillna("<none>")
+    assert_frames_match(exp, got, ["source", "window_start"], ["count", "z"], rtol=1e-7)
