@@ -1,7 +1,6 @@
 import os
 import sys
 
-import pandas as pd
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -34,7 +33,3 @@ def base(request):
 def sf01():
     return os.path.join(DATA_DIR, "sf0.01")
 
-
-def log_view_pd(base: str) -> pd.DataFrame:
-    df = pd.read_parquet(f"{base}/log_rows.parquet").drop_duplicates("message_id")
-    return df.set_index("message_id", drop=False)

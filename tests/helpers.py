@@ -29,3 +29,9 @@ def naive_utc(df: pd.DataFrame) -> pd.DataFrame:
         elif df[c].dtype.kind == "M":
             df[c] = df[c].astype("datetime64[us]")
     return df
+
+
+def log_view_pd(base: str) -> pd.DataFrame:
+    """log_rows with one row per message_id, indexed by it."""
+    df = pd.read_parquet(f"{base}/log_rows.parquet").drop_duplicates("message_id")
+    return df.set_index("message_id", drop=False)

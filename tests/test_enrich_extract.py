@@ -6,8 +6,7 @@ import re
 import pandas as pd
 
 import reference_impl as ref
-from conftest import log_view_pd
-from helpers import assert_frames_match
+from helpers import assert_frames_match, log_view_pd
 from loglens.plans import catalog as C
 
 
