@@ -199,14 +199,31 @@ def bottlenecks(spark, base, threshold_ms: float = 1000.0):
         F.max("latency_ms").alias("max_latency"), F.percentile("latency_ms", 0.95).alias("p95_latency"))
 
 
-def latency_summary(spark, base):
+# Largest column whose exact percentiles come from one value histogram in one task.
+HISTOGRAM_LIMIT = 5_000_000
+
+
+def latency_summary(spark, base, histogram_limit: int = HISTOGRAM_LIMIT):
+    """Count, mean, deviation, extremes and exact percentiles of all extracted latencies.
+
+    Up to ``histogram_limit`` latencies the percentiles come from Spark's
+    exact ``percentile``; above it, from selection by quantile refinement
+    (``operators/quantiles.py``), so no task holds every distinct value.
+    """
+    rows = latency_rows(spark, base).select("latency_ms")
     lat = F.col("latency_ms")
-    return latency_rows(spark, base).agg(
-        F.count(lat).alias("count"), F.avg(lat).alias("mean"), F.stddev_samp(lat).alias("std"),
-        F.min(lat).alias("min"), F.percentile(lat, F.array(*[F.lit(q) for q in (0.5, 0.9, 0.95, 0.99)])).alias("_q"),
-        F.max(lat).alias("max"),
-    ).select("count", "mean", "std", "min", *[F.col("_q")[i].alias(n) for i, n in
-                                              enumerate(("p50", "p90", "p95", "p99"))], "max")
+    base_aggs = [F.count(lat).alias("count"), F.avg(lat).alias("mean"), F.stddev_samp(lat).alias("std"),
+                 F.min(lat).alias("min"), F.max(lat).alias("max")]
+    names = ("p50", "p90", "p95", "p99")
+    qs = (0.5, 0.9, 0.95, 0.99)
+    if rows.count() <= histogram_limit:
+        agg = rows.agg(*base_aggs, F.percentile(lat, F.array(*[F.lit(q) for q in qs])).alias("_q"))
+        return agg.select("count", "mean", "std", "min", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+                          "max")
+    from loglens.operators.quantiles import exact_quantiles
+    values = exact_quantiles(rows, "latency_ms", list(qs))
+    qdf = spark.createDataFrame([tuple(values)], ", ".join(f"{n} double" for n in names))
+    return rows.agg(*base_aggs).crossJoin(qdf).select("count", "mean", "std", "min", *names, "max")
 
 
 def latency_histogram(spark, base, bins: int = 30):
