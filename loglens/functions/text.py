@@ -160,6 +160,11 @@ def parse_ts_text(c: str | Column) -> Column:
     return F.when(shaped, F.try_to_timestamp(c))
 
 
+def uniform_key(c: str | Column, seed: int) -> Column:
+    """A value in [0, 1) from a seeded 64-bit hash of ``c``: uniform over rows, fixed per (row, seed)."""
+    return F.xxhash64(col(c), F.lit(seed)).cast("double") / 2.0 ** 64 + 0.5
+
+
 def any_of(conds: Sequence[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

@@ -648,7 +648,7 @@ def priority_sample(spark, base, budget: int = 50_000, seed: int | None = None):
     from loglens.operators.topk import top_k
     seed = random.randrange(1 << 30) if seed is None else seed
     e = enriched(spark, base).select("message_id", F.col("log_level").isin(P.CRITICAL_LEVELS).alias("is_error"))
-    u = (F.xxhash64(F.col("message_id"), F.lit(seed)).cast("double") / 2.0 ** 64) + 0.5
+    u = X.uniform_key("message_id", seed)
     keyed = e.withColumn("_k", F.when(F.col("is_error"), u).otherwise(u + 1.0))
     return top_k(keyed, "_k", budget, [F.col("_k"), F.col("message_id")]).drop("_k")
 
