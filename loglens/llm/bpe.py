@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from loglens.llm.pieces import UNSAFE_CUT, PieceTable, gather, string_column
 from loglens.llm.tables import map_slices, read
@@ -313,7 +314,7 @@ def encode(docs: DataFrame, text: str = "text", into: str = "token_ids", tokeniz
             kept = {n: batch.column(n) for n in batch.schema.names if n != into}
             return pa.RecordBatch.from_pydict(kept | {into: pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))})
         return step
-    schema = docs.drop(into).schema.add(into, "array<int>")
+    schema = StructType([*docs.drop(into).schema, StructField(into, ArrayType(IntegerType()))])
     return map_slices(docs, make, schema, text)
 
 
