@@ -10,10 +10,10 @@ an alignment of their words within a band decides.  Linked texts form classes.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,13 +80,41 @@ def ordered_keys(t: Texts, n_keys: int = KEYS) -> np.ndarray:
 def similar(a: list, b: list, least: float = SIMILARITY) -> bool:
     """Whether the edits that turn ``a`` into ``b`` are at most ``1 - least`` of the longer one."""
     limit = int((1 - least) * max(len(a), len(b)) + 1e-9)
-    if abs(len(a) - len(b)) > limit or max(len(a), len(b)) - (Counter(a) & Counter(b)).total() > limit:
+    if abs(len(a) - len(b)) > limit:
         return False
-    numbers: dict = {}
-    x, y = (np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64) for words in (a, b))
-    if len(x) > len(y):
-        x, y = y, x
-    return aligned(x, y, min(limit, FEW_EDITS)) or limit > FEW_EDITS and aligned_by_rows(x, y, limit)
+    codes, distinct = pd.factorize(np.array([*a, *b], object))
+    x, y = sorted((codes[:len(a)], codes[len(a):]), key=len)
+    common = np.minimum(np.bincount(x, minlength=len(distinct)), np.bincount(y, minlength=len(distinct))).sum()
+    if len(y) - common > limit:
+        return False
+    return anchored_edits(x, y, limit) <= limit or aligned(x, y, min(limit, FEW_EDITS)) or limit > FEW_EDITS and aligned_by_rows(x, y, limit)
+
+
+def anchored_edits(x: np.ndarray, y: np.ndarray, limit: int) -> int:
+    """A number of edits that surely turns ``x`` into ``y``.
+
+    Word pairs that each text has once, within ``limit`` places of each other, hold
+    the texts together; whatever lies between them is replaced.
+    """
+    size = max(x.max(initial=0), y.max(initial=0)) + 1
+    once = []
+    for words in (x, y):
+        pairs, first, count = np.unique(words[:-1] * size + words[1:], return_index=True, return_counts=True)
+        once.append((pairs[count == 1], first[count == 1]))
+    _, i, j = np.intersect1d(once[0][0], once[1][0], assume_unique=True, return_indices=True)
+    i, j = once[0][1][i], once[1][1][j]
+    order = np.argsort(i)
+    order = order[np.abs(i[order] - j[order]) <= limit]
+    i, j = i[order], j[order]
+    kept = (j == np.maximum.accumulate(j)) & (j == np.minimum.accumulate(j[::-1])[::-1])
+    if not kept.any():
+        return len(y)
+    i, j = np.unique(np.concatenate([np.c_[i, j][kept], np.c_[i, j][kept] + 1]), axis=0).T
+    rising = np.r_[True, (np.diff(i) > 0) & (np.diff(j) > 0)]
+    i, j = np.r_[-1, i[rising], len(x)], np.r_[-1, j[rising], len(y)]
+    if (np.diff(j) < 1).any():
+        return len(y)
+    return int(np.maximum(np.diff(i), np.diff(j)).sum() - len(i) + 1)
 
 
 def aligned(x: np.ndarray, y: np.ndarray, limit: int) -> bool:
