@@ -175,39 +175,18 @@ def collector_points(lines: DataFrame) -> DataFrame:
     })
 
 
-def strip_ws(c) -> "F.Column":
-    """Leading and trailing whitespace removed (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def stack_paths(enriched: DataFrame) -> DataFrame:
-    """Stack path of each error/warning row: frames root-to-leaf joined by ';'.
+    """The call path of each error or warning, outermost call first, in ``stack_trace`` with its ``depth``.
 
-    Python frames become 'file.py:function', Java 'at pkg.Class.method(...)'
-    frames 'pkg.Class.method' (listed leaf-first, so reversed), generic
-    'file.ext:line' kept.  Rows without frames fall back to
-    'source;<masked message, 80 chars>'.
+    Python lists calls outermost first, as ``File "path", line n, in function``; the JVM
+    and .NET list them innermost first, as ``at method(...)``.  A row that quotes no
+    trace is filed under its source by its whole message, numbers masked.
     """
-    levels = P.CRITICAL_LEVELS + ["Warning"]
-    msg = F.replace(F.replace(F.coalesce("message", F.lit("None")), F.lit("\\n"), F.lit("\n")),
-                    F.lit("\\r"), F.lit(""))
-    frames = F.regexp_extract_all(msg, F.lit(P.STACK_FRAME), F.lit(0))
-
-    def clean(f):
-        py_file = F.regexp_extract(f, P.PY_FRAME, 1)
-        py_name = F.regexp_extract(py_file, r"([^/\\]+)$", 1)
-        py_method = F.coalesce(F.nullif(F.regexp_extract(f, P.PY_FRAME, 2), F.lit("")), F.lit("unknown"))
-        java_body = F.regexp_replace(F.regexp_extract(f, r"(?i)^\s*at\s+(.*)$", 1), r"\(.*$", "")
-        return (F.when(f.startswith('File "'), F.concat(py_name, F.lit(":"), py_method))
-                 .when(f.rlike(r"(?i)^\s*at\s"), strip_ws(java_body))
-                 .otherwise(strip_ws(f)))
-
-    is_java = F.exists(frames, lambda f: f.rlike(r"(?i)^\s*at\s"))
-    cleaned = F.transform(frames, clean)
-    path = F.array_join(F.when(is_java, F.reverse(cleaned)).otherwise(cleaned), ";")
-    masked = F.regexp_replace(F.regexp_replace(msg, P.NUMBER, "<NUM>"), r"([a-f0-9-]{36})", "<UUID>")
-    short = F.substring(F.regexp_replace(masked, r"^\s+|\s+$", ""), 1, 80)
-    fallback = F.when(short != "", F.concat(F.coalesce("source", F.lit("Unknown")), F.lit(";"), short))
-    return (enriched.filter(F.col("log_level").isin(levels))
-            .withColumn("stack_trace", F.when(F.size(frames) > 0, path).otherwise(fallback))
-            .filter(F.col("stack_trace").isNotNull() & (F.col("stack_trace") != "")))
+    message = F.replace("message", F.lit("\\n"), F.lit("\n"))
+    files, functions = (F.regexp_extract_all(message, F.lit(P.PYTHON_CALL), F.lit(n)) for n in (1, 2))
+    python = F.zip_with(files, functions, lambda file, function: F.concat(file, F.lit(":"), function))
+    calls = F.concat(python, F.reverse(F.regexp_extract_all(message, F.lit(P.METHOD_CALL), F.lit(1))))
+    plain = F.array(F.coalesce("source", F.lit("Unknown")), F.trim(X.error_signature(message, None)))
+    shown = enriched.where(F.col("log_level").isin([*P.CRITICAL_LEVELS, "Warning"]) & (F.trim("message") != ""))
+    return (shown.withColumn("_calls", F.when(F.size(calls) > 0, calls).otherwise(plain))
+            .withColumns({"stack_trace": F.array_join("_calls", ";"), "depth": F.size("_calls")}).drop("_calls"))

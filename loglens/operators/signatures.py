@@ -151,39 +151,25 @@ def dataset_compare(enriched: DataFrame, split) -> DataFrame:
         "new_signatures")
 
 
-def rca_evidence(enriched: DataFrame, newest: int = 3000, max_errors: int = 100,
-                 top_patterns: int = 7, max_sources: int = 5, width: int = 500) -> DataFrame:
-    """Evidence for root-cause analysis over the newest rows.
-
-    The newest ``newest`` rows (a defined window of recent activity) are
-    searched for error rows (Error/Fail/Critical/Fatal; when fewer than three,
-    Warning rows and error keywords count too); the newest ``max_errors`` of
-    those are grouped into masked patterns.  Output: one row per top pattern
-    with its count and example, plus window totals, time range and sources.
+def rca_evidence(enriched: DataFrame, minutes: int = 60, top: int = 10) -> DataFrame:
+    """What went wrong in the newest ``minutes``, compared with as long a time before.
+
+    One row for each of the ``top`` most frequent kinds of error (messages equal but for
+    numbers and ids): how often it came now and before, in how many sources, when first
+    and last, and its first message.  Each row also has the bounds of the time window and
+    its numbers of rows and errors.
     """
-    recent = enriched.filter(F.col("timestamp").isNotNull()).orderBy(
-        F.col("timestamp").desc(), F.col("message_id")).limit(newest)
-    head = F.substring(F.coalesce("message", F.lit("")), 1, width)
-    strict = F.col("log_level").isin(P.CRITICAL_LEVELS)
-    loose = strict | (F.col("log_level") == "Warning") | head.rlike(
-        r"(?i)error|fail|exception|critical|fatal|timeout|refused|denied")
-    n_strict = recent.agg(F.count_if(strict).alias("_strict"))
-    errors = (recent.crossJoin(n_strict)
-              .filter(F.when(F.col("_strict") >= 3, strict).otherwise(loose))
-              .orderBy(F.col("timestamp").desc(), F.col("message_id")).limit(max_errors))
-    pats = (errors.withColumn("signature", X.error_signature(head, 200))
-            .groupBy("signature").agg(
-                F.count(F.lit(1)).alias("count"),
-                F.min_by(head, F.struct("timestamp", "message_id")).alias("example_message"),
-                F.max("timestamp").alias("last_seen"))
-            .orderBy(F.col("count").desc(), F.col("signature")).limit(top_patterns))
-    window = recent.agg(
-        F.count(F.lit(1)).alias("window_rows"),
-        F.min("timestamp").alias("window_start"),
-        F.max("timestamp").alias("window_end"),
-        F.count_if(strict).alias("window_errors"))
-    srcs = errors.filter(F.col("source").isNotNull()).groupBy("source").agg(
-        F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "source").limit(max_sources).agg(
-        F.array_sort(F.collect_list("source")).alias("top_sources"))
-    return (pats.crossJoin(window).crossJoin(srcs)
-            .withColumn("rank", F.row_number().over(Window.orderBy(F.col("count").desc(), "signature"))))
+    end = enriched.agg(F.max("timestamp").alias("window_end"))
+    length = F.make_dt_interval(mins=F.lit(minutes))
+    start = F.col("window_end") - length
+    rows = (enriched.join(F.broadcast(end), F.col("timestamp") > start - length)
+            .withColumns({"window_start": start, "_now": F.col("timestamp") > start, "_error": F.col("log_level").isin(P.CRITICAL_LEVELS)}))
+    now = lambda c: F.when(F.col("_now"), F.col(c))
+    kinds = (rows.where("_error").groupBy(X.error_signature("message", None).alias("signature")).agg(
+        F.count_if("_now").alias("count"), F.count_if(~F.col("_now")).alias("count_before"), F.count_distinct(now("source")).alias("sources"),
+        F.min(now("timestamp")).alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.min_by("message", F.when(F.col("_now"), F.struct("timestamp", "message_id"))).alias("example_message"))
+        .where("count > 0").orderBy(F.desc("count"), "signature").limit(top))
+    window = rows.where("_now").groupBy("window_start", "window_end").agg(F.count("*").alias("window_rows"), F.count_if("_error").alias("window_errors"))
+    ranked = kinds.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), "signature")))
+    return ranked.join(F.broadcast(window))

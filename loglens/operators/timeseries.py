@@ -68,8 +68,21 @@ def rolling_zscore(series: DataFrame, order: str = "bucket", window_rows: int =
 
 
 def volume_anomalies(view: DataFrame, z_threshold: float = 3.0, bucket_s: int = 60) -> DataFrame:
-    series = bucket_counts(timed(view), bucket_s)
-    scored = rolling_zscore(series)
+    """Buckets far above the mean of the trailing 60, themselves included; missing buckets count 0.
+
+    Only buckets with rows are kept: an empty one never lies above a mean, and the
+    window's length is known from its times.  So no gap is too long.
+    """
+    counts = timed(view).groupBy((F.floor(F.unix_seconds("timestamp") / bucket_s) * bucket_s).cast("long").alias("bucket")).count()
+    by_time = Window.orderBy("bucket")
+    trailing = by_time.rangeBetween(-59 * bucket_s, 0)
+    first = F.min("bucket").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    sums = counts.withColumns({"_n": F.least(F.lit(60), (F.col("bucket") - first) / bucket_s + 1).cast("long"),
+                               "_sum": F.sum("count").over(trailing), "_squares": F.sum(F.col("count") * F.col("count")).over(trailing)})
+    # n (n - 1) times the variance, in whole numbers
+    spread = F.col("_n") * F.col("_squares") - F.col("_sum") * F.col("_sum")
+    deviation = F.sqrt(spread / (F.col("_n") * (F.col("_n") - 1)))
+    scored = sums.withColumn("z", F.when((F.col("_n") > 1) & (spread > 0), (F.col("count") - F.col("_sum") / F.col("_n")) / deviation))
     return (scored.filter(F.col("z") > z_threshold)
             .select(F.timestamp_seconds("bucket").alias("bucket_start"), "count", "z"))
 

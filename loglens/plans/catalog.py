@@ -168,8 +168,7 @@ def request_log_parse(spark, base):
 
 def stack_trace_metrics(spark, base):
     paths = XT.stack_paths(enriched(spark, base))
-    return paths.groupBy("stack_trace").agg(F.count(F.lit(1)).alias("count")).withColumn(
-        "depth", F.size(F.split("stack_trace", ";")))
+    return paths.groupBy("stack_trace", "depth").agg(F.count(F.lit(1)).alias("count")).select("stack_trace", "count", "depth")
 
 
 def security_ips(spark, base):

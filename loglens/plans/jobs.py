@@ -8,6 +8,9 @@ result never repeats the side effect.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,16 +58,21 @@ class LogStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_table = base_table
-        self._batches = 0
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame | None:
+    def _appended(self, but: str | None) -> DataFrame | None:
+        """Rows of all appended batches except ``but``; None if the store has no batch yet."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:
-            return None
-
-    def logs(self) -> DataFrame:
-        parts = [p for p in (self.base_table, self._read("logs", TB.STORED_LOG_SCHEMA)) if p is not None]
+            rows = self.spark.read.schema(T.StructType([*TB.STORED_LOG_SCHEMA, T.StructField("batch", T.StringType())])).parquet(
+                f"{self.root}/logs")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return rows.where(F.col("batch") != but) if but else rows
+
+    def logs(self, but: str | None = None) -> DataFrame:
+        """All stored rows, or those that were stored without the batch ``but``."""
+        parts = [p for p in (self.base_table, self._appended(but)) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], TB.STORED_LOG_SCHEMA)
         out = parts[0].select(*ST.STORE_COLUMNS)
@@ -73,9 +81,14 @@ class LogStore:
         return out
 
     def ingest(self, rows: DataFrame, definitions: list[dict] | None = None, batch: str | None = None) -> DataFrame:
-        batch = batch or f"b{self._batches:06d}"
-        self._batches += 1
-        new = ST.new_store_rows(rows, self.logs())
+        """Append the rows that are not stored yet and return them.
+
+        A batch without a name gets a new one.  A named batch that comes again, as
+        after a restart, replaces what it stored before: its own rows don't count
+        as known.
+        """
+        batch = batch or uuid.uuid4().hex
+        new = ST.new_store_rows(rows, self.logs(but=batch))
         path = f"{self.root}/logs/batch={batch}"
         new.select(*ST.STORE_COLUMNS).write.mode("overwrite").parquet(path)
         written = self.spark.read.schema(TB.STORED_LOG_SCHEMA).parquet(path)

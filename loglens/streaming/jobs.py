@@ -45,26 +45,38 @@ TSDB_SCHEMA = T.StructType([T.StructField("point_time", T.TimestampType()),
 
 
 def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """The files of one table under ``base`` read as a stream, oldest first."""
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """The files of one table under ``base`` read as a stream, oldest first.
+
+    The table is one file or a folder of part files.  ``files_per_trigger`` bounds a
+    micro-batch; without it, a batch takes all files that have arrived.
+    """
     TB.prepare(spark)
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(base))
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
 
 
 def run(writer, trigger: dict | None = None, log_path: str | None = None):
     """Start the query, wait until the available input is processed, record progress."""
     trig = trigger or {"availableNow": True}
     q = writer.trigger(**trig).start()
-    q.awaitTermination()
+    late: dict[int, int] = {}  # by batch, as Spark keeps the progress of the last batches only
+    ended = False
+    while not ended:
+        ended = q.awaitTermination(1)
+        for p in q.recentProgress:
+            late[p["batchId"]] = sum(op.get("numRowsDroppedByWatermark", 0) for op in (p.get("stateOperators") or []))
     if q.exception() is not None:
         raise q.exception()
     if log_path:
-        progress = [p for p in q.recentProgress]
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in progress
-                      for op in (p.get("stateOperators") or []))
         spark = SparkSession.active()
-        spark.createDataFrame([(json.dumps({"batches": len(progress), "rows_dropped_by_watermark": dropped}),)],
+        spark.createDataFrame([(json.dumps({"batches": len(late), "rows_dropped_by_watermark": sum(late.values())}),)],
                               "progress string").write.mode("overwrite").text(log_path)
     return q
 

@@ -1,7 +1,6 @@
 """Queries whose output shape is chosen here: checked against Python versions, planted data or invariants."""
 
 import datetime as dt
-import re
 
 import numpy as np
 import pandas as pd
@@ -9,46 +8,42 @@ from pyspark.sql import functions as F
 
 import reference_impl as ref
 from helpers import assert_frames_match
+from loglens.operators import extract as XT
+from loglens.operators import signatures as G
+from loglens.operators import timeseries as TS
 from loglens.plans import catalog as C
 from loglens.plans import jobs
 from loglens.sources.tables import LOG_ROW_SCHEMA
 from test_sessions_series import enriched_pd
 
-FRAME = re.compile(r'File "[^"]+", line \d+(?:, in \w+)?|(?:^|\s)at\s+[^\r\n]+|\b[\w\-./]+\.\w+:\d+\b', re.I | re.M)
-
-
-def stack_path(message, source):
-    msg = ("None" if message is None else message).replace("\\n", "\n").replace("\\r", "")
-    frames = FRAME.findall(msg)
-    if not frames:
-        short = re.sub(r"([a-f0-9-]{36})", "<UUID>", re.sub(r"\d+", "<NUM>", msg)).strip()[:80]
-        return f"{source if source is not None else 'Unknown'};{short}" if short else None
-    out, java = [], False
-    for f in frames:
-        if f.startswith('File "'):
-            name = re.search(r'File "([^"]+)"', f).group(1).replace("\\", "/").split("/")[-1]
-            m = re.search(r", in (\w+)", f)
-            out.append(f"{name}:{m.group(1) if m else 'unknown'}")
-        elif re.match(r"(?i)^\s*at\s", f):
-            java = True
-            out.append(re.sub(r"\(.*$", "", re.match(r"(?i)^\s*at\s+(.*)$", f).group(1)).strip())
-        else:
-            out.append(f.strip())
-    return ";".join(reversed(out) if java else out)
-
-
-def test_stack_trace_metrics(spark, base):
+def logged(spark, rows):
+    """Enriched log rows made up for the test: (second, source, level, message)."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(f"{i:06d}", start + dt.timedelta(seconds=s), *rest) for i, (s, *rest) in enumerate(rows)],
+                                 "message_id string, timestamp timestamp, source string, log_level string, message string")
+
+
+def test_stack_paths_of_each_format(spark):
+    # tracebacks made up for the test
+    python = 'Traceback (most recent call last):\n  File "/app/main.py", line 3, in run\n  File "C:\\lib\\db.py", line 9, in read\nKeyError: 1'
+    java = "exception: Boom\n\tat a.b.Inner.call(Inner.java:3)\n\tat a.Outer.run(Outer.java:9)"
+    net = "Error: Boom\n   at Shop.Cart.Add(Item item) in Cart.cs:line 4"
+    long = "Error " + "x" * 200
+    rows = [(0, "s", "Error", python), (1, "s", "Error", java), (2, "s", "Warning", java.replace("\n", "\\n")), (3, "s", "Error", net),
+            (4, None, "Error", long + " 12 a"), (5, None, "Error", long + " 7 b"), (6, "s", "Info", python), (7, "s", "Error", None), (8, "s", "Error", " ")]
+    got = {r.message_id: (r.stack_trace, r.depth) for r in XT.stack_paths(logged(spark, rows)).collect()}
+    assert got == {
+        "000000": ("main.py:run;db.py:read", 2), "000001": ("a.Outer.run;a.b.Inner.call", 2), "000002": ("a.Outer.run;a.b.Inner.call", 2),
+        "000003": ("Shop.Cart.Add", 1), "000004": (f"Unknown;{long} <NUM> a", 2), "000005": (f"Unknown;{long} <NUM> b", 2)}
+
+
+def test_stack_trace_metrics_count_every_error_and_warning(spark, base):
     e = enriched_pd(base)
-    e = e[e.log_level.isin(list(ref.CRITICAL) + ["Warning"])]
-    paths = [stack_path(m, s) for m, s in zip(e.message, e.source)]
-    counts = pd.Series([p for p in paths if p]).value_counts()
-    exp = pd.DataFrame({"stack_trace": counts.index, "count": counts.values,
-                        "depth": [len(p.split(";")) for p in counts.index]})
+    e = e[e.log_level.isin(list(ref.CRITICAL) + ["Warning"]) & (e.message.fillna("").str.strip(" ") != "")]
     got = C.stack_trace_metrics(spark, base).toPandas()
-    assert_frames_match(exp, got, "stack_trace", ["count", "depth"])
+    assert got["count"].sum() == len(e) and got.stack_trace.is_unique
     top = C.top_stacks(spark, base).toPandas()
-    assert list(top.stack_trace) == list(exp.sort_values(["count", "stack_trace"], ascending=[False, True])
-                                         .stack_trace[:20])
+    assert list(top["count"]) == sorted(got["count"], reverse=True)[:len(top)]
 
 
 def synthetic_logs(spark, path, per_minute):
@@ -78,14 +73,31 @@ def test_holt_winters_held_out_accuracy(spark, tmp_path):
     assert len(hist) == len(train)
 
 
-def test_rca_evidence_invariants(spark, base):
-    ev = C.rca_evidence(spark, base).toPandas()
-    assert 1 <= len(ev) <= 7
-    assert ev["count"].sum() <= 100
-    assert (ev.window_rows <= 3000).all() and ev.window_rows.nunique() == 1
-    assert list(ev["rank"]) == list(range(1, len(ev) + 1))
-    assert list(ev["count"]) == sorted(ev["count"], reverse=True)
-    assert all(len(s) <= 5 for s in ev.top_sources)
+def test_rca_evidence_shows_a_planted_incident(spark):
+    # an incident made up for the test: timeouts start in the last hour, one error is as frequent as before
+    tail = "y" * 600
+    rows = [(60 * i, "web", "Error", f"Error: disk {i} slow") for i in range(121)]
+    rows += [(7200 - 10 * i, f"db{i % 3}", "Error", f"timeout Error after {i} ms {tail}a") for i in range(150)]
+    rows += [(7100, "db0", "Error", f"timeout Error after 5 ms {tail}b"), (7150, "web", "Info", "fine"), (100, "web", "Info", "fine")]
+    got = G.rca_evidence(logged(spark, rows)).orderBy("rank").toPandas()
+    assert list(got["count"]) == [150, 60, 1] and list(got.count_before) == [0, 60, 0] and list(got.sources) == [3, 1, 1]
+    assert got.example_message[0] == f"timeout Error after 149 ms {tail}a"
+    assert set(got.window_rows) == {212} and set(got.window_errors) == {211}
+
+
+def test_rca_evidence_of_the_tables(spark, base):
+    got = C.rca_evidence(spark, base).toPandas()
+    assert 1 <= len(got) <= 10 and (got["count"].sum() <= got.window_errors).all()
+
+
+def test_volume_anomalies_with_a_row_from_1970(spark):
+    # volumes made up for the test: a burst after steady minutes, and one stray time
+    rows = [(60 * i + j, "s", "Info", "m") for i in range(90) for j in range(30 if i == 80 else 2 + i % 2)]
+    view = logged(spark, rows)
+    stray = view.limit(1).withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+    plain, odd = (TS.volume_anomalies(v).toPandas() for v in (view, view.unionByName(stray)))
+    assert len(plain) == 1 and plain["count"][0] == 30
+    assert set(plain.bucket_start) <= set(odd.bucket_start)
 
 
 def test_store_sections_round_trip(spark, base, tmp_path):

@@ -109,3 +109,13 @@ def test_stream_zscore_matches_pandas(spark, base, tmp_path):
     exp["source"] = exp.source.fillna("<none>")
     got["source"] = got.source.fillna("<none>")
     assert_frames_match(exp, got, ["source", "window_start"], ["count", "z"], rtol=1e-7)
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf01, tmp_path):
+    base = tmp_path / "tables"
+    for name in ("log_rows", "access_lines", "category_rules"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").repartition(4).write.parquet(f"{base}/{name}.parquet")
+    total = lambda path, n: S.stream_volume(spark, path, root=str(tmp_path / n)).agg({"count": "sum"}).first()[0]
+    assert total(str(base), "folder") == total(sf01, "file")
+    requests = lambda path, n: {tuple(r) for r in S.stream_rate_by_endpoint(spark, path, root=str(tmp_path / n)).collect()}
+    assert requests(str(base), "folder_rates") == requests(sf01, "file_rates")

@@ -113,6 +113,19 @@ def test_store_ingest_hashes(spark, base, tmp_path):
         assert exp[h] == (tt, ss, mm)
     store = jobs.LogStore(spark, root, spark.read.parquet(f"{base}/stored_logs.parquet"))
     assert store.ingest(spark.read.parquet(f"{base}/log_rows.parquet")).count() == 0
+    stored = lambda: sorted(r.log_hash for r in spark.read.parquet(f"{root}/logs").select("log_hash").collect())
+    values = spark.read.parquet(f"{root}/metric_values").count()
+    assert jobs.store_ingest(spark, base, root=root).count() == 0
+    assert stored() == sorted(exp) and spark.read.parquet(f"{root}/metric_values").count() == values
+
+
+def test_a_replayed_batch_keeps_its_rows(spark, sf01, tmp_path):
+    from loglens.plans import jobs
+    rows = spark.read.parquet(f"{sf01}/log_rows.parquet").limit(300)
+    store = jobs.LogStore(spark, str(tmp_path / "store"))
+    first = store.ingest(rows, batch="1").count()
+    assert first > 0 and store.ingest(rows, batch="1").count() == first == store.logs().count()
+    assert store.ingest(rows, batch="2").count() == 0 and store.logs().count() == first
 
 
 def test_file_integrity(spark, base):
