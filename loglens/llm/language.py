@@ -219,7 +219,8 @@ def detect(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         return step
     added = StructType.fromDDL("lang_pred string, score double, lang_spans array<struct<first:int,last:int,lang:string>>")
     schema = StructType([*docs.drop(*new).schema, *added])
-    return map_slices(docs, make, schema, text)
+    # every letter sequence of a slice has a row of scores, so slices are small
+    return map_slices(docs, make, schema, text, slice_bytes=2 << 20)
 
 
 def held_out(key: Column) -> Column:

@@ -198,7 +198,7 @@ def sketch(docs: DataFrame, text: str, key: str) -> DataFrame:
                 "id": batch.column(key).take(pa.array(full)), "words": pa.array(digests, pa.binary()), "n_words": pa.array(counts[full], pa.int32()),
                 "keys": pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * KEYS, pa.int32()), pa.array(keys[full].ravel()))})
         return step
-    return map_slices(docs.select(key, text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, keys array<long>", text)
+    return map_slices(docs.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, keys array<long>", text)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
