@@ -63,7 +63,7 @@ class LineRuns:
 
 
 def line_keys(docs: DataFrame, text: str, key: str, batches: int) -> DataFrame:
-    """One row (batch, key, doc_id) for every document and distinct line that counts."""
+    """One row (batch, key, doc_id) for every document and distinct line that counts, also if rows of a document repeat."""
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [sorted({k for line in (value or b"").split(b"\n") if (k := line_key(line))})
@@ -72,7 +72,7 @@ def line_keys(docs: DataFrame, text: str, key: str, batches: int) -> DataFrame:
             return pa.RecordBatch.from_pydict({"key": pa.array([k for keys in found for k in keys], pa.binary()), "doc_id": batch.column(key).take(ids)})
         return step
     keys = map_slices(docs.select(key, text).where(F.col(key).isNotNull()), make, f"key binary, doc_id {docs.schema[key].dataType.simpleString()}", text)
-    return keys.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
+    return keys.distinct().withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int"))
 
 
 def drop_shared_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", batches: int = 4, counts: bool = False) -> DataFrame:

@@ -91,6 +91,13 @@ def test_shared_lines_stay_in_the_last_document(spark):
     assert lines.drop_shared_lines(docs.limit(0)).collect() == []
 
 
+def test_a_repeated_document_counts_once(spark):
+    shared, twice = "This line stands in three documents", "This line stands in two documents, one of them repeated"
+    docs = spark.createDataFrame([(1, f"{shared}\n{twice}", 0, "x")] * 3 + [(2, f"{shared}\n{twice}", 0, "x"), (3, shared, 0, "x")], SCHEMA)
+    got = sorted((r.doc_id, r.text) for r in lines.drop_shared_lines(docs).collect())
+    assert got == [(1, twice)] * 3 + [(2, twice), (3, shared)]
+
+
 def test_runs_merge_by_level(spark):
     runs = lines.LineRuns(merge_at=2)
     for i in range(5):
