@@ -15,17 +15,19 @@ ENRICHED_COLUMNS = ["message_id", "timestamp", "source", "message", "category",
                     "RequestPath"]
 
 
-def enrich(view: DataFrame, rules: Sequence[dict]) -> DataFrame:
-    """Adds message_length, log_level and category; every input column passes through."""
-    return (view
-            .withColumns({"message_length": F.length("message"), "_level": X.raw_log_level("message")})
-            .withColumn("log_level", X.capitalize("_level"))
-            .drop("_level")
-            .withColumn("category", X.category(rules, "log_level", "message")))
+def with_level(rows: DataFrame) -> DataFrame:
+    """Adds log_level, read from the message."""
+    return rows.withColumn("_level", X.raw_log_level("message")).withColumn("log_level", X.capitalize("_level")).drop("_level")
+
 
+def categorize(leveled: DataFrame, rules: Sequence[dict]) -> DataFrame:
+    """Adds message_length and category to rows that have a log_level."""
+    return leveled.withColumns({"message_length": F.length("message"), "category": X.category(rules, "log_level", "message")})
 
-def with_trace_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("trace_id", X.trace_id("message"))
+
+def enrich(view: DataFrame, rules: Sequence[dict]) -> DataFrame:
+    """Adds message_length, log_level and category; every input column passes through."""
+    return categorize(with_level(view), rules)
 
 
 def explorer_prepare(enriched: DataFrame) -> DataFrame:
@@ -103,6 +105,20 @@ def format_alert_body(df: DataFrame, fields: Sequence[str] = ALERT_FIELDS) -> "F
     return F.concat_ws("\n\n", *parts)
 
 
+#: Characters of a message that the short alert table shows.
+TABLE_MESSAGE_WIDTH = 300
+
+
+def alert_table(enriched: DataFrame) -> "F.Column":
+    """Markdown table of the five fields that a reader of an alert needs first."""
+    message = F.coalesce("message", F.lit(""))
+    shown = F.when(F.length(message) > TABLE_MESSAGE_WIDTH, F.concat(F.substring(message, 1, TABLE_MESSAGE_WIDTH), F.lit("..."))).otherwise(message)
+    fields = {"Timestamp": F.when(F.col("timestamp").isNotNull(), X.format_ts("timestamp")), "Source": F.col("source"),
+              "Level": F.col("log_level"), "Container": F.col("container_name"), "Message": shown}
+    lines = [F.concat(F.lit(f"| **{label}** | "), F.coalesce(value, F.lit("N/A")), F.lit(" |\n")) for label, value in fields.items()]
+    return F.concat(F.lit("| Campo | Valor |\n|---|---|\n"), *lines)
+
+
 GELF_EXTRA_EXCLUDED = {"source", "message", "timestamp", "level"}
 
 

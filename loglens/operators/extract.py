@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import patterns as P
@@ -175,6 +175,32 @@ def collector_points(lines: DataFrame) -> DataFrame:
     })
 
 
+def whole_records(lines: DataFrame, block: int = 10_000) -> DataFrame:
+    """Lines of log files joined into records: a line that parses, and all that follow up to the next such line.
+
+    Lines above the first one that parses form a record of their own.  Each line finds
+    its start inside its block of line numbers; lines ahead of all starts of a block
+    take the last start of the blocks before it, so a long file spreads over many tasks.
+    """
+    begins = F.regexp_replace("line", r"^\s+|\s+$", "").rlike(P.COLLECTOR_LINE)
+    parsed = collector_points(lines).withColumns({
+        "_begins": begins, "_start": F.when(begins, F.col("line_no")), "_block": F.floor(F.col("line_no") / block)})
+    upto = Window.partitionBy("file_path", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = parsed.groupBy("file_path", "_block").agg(F.max("_start").alias("_last")).select(
+        "file_path", "_block", F.max("_last").over(earlier).alias("_carried"))
+    owned = parsed.withColumn("_own", F.max("_start").over(upto)).join(blocks, ["file_path", "_block"])
+    head = F.struct("event_time", "level", "source", "trace_id", "duration_ms")
+    text = F.struct("line_no", F.when(F.col("_begins"), F.col("message")).otherwise(F.col("line")).alias("text"))
+    records = owned.groupBy("file_path", F.coalesce("_own", "_carried").alias("_record")).agg(
+        F.min("line_no").alias("first_line"), F.count("*").alias("lines"), F.max(F.when(F.col("_begins"), head)).alias("_head"),
+        F.array_sort(F.collect_list(text)).alias("_texts"))
+    return records.select(
+        "file_path", "first_line", "lines", "_head.event_time", F.coalesce("_head.level", F.lit("unknown")).alias("level"),
+        F.coalesce("_head.source", F.lit("unknown")).alias("source"), "_head.trace_id", "_head.duration_ms",
+        F.array_join("_texts.text", "\n").alias("message"))
+
+
 def stack_paths(enriched: DataFrame) -> DataFrame:
     """The call path of each error or warning, outermost call first, in ``stack_trace`` with its ``depth``.
 

@@ -1,107 +1,48 @@
-"""Exact quantiles (linear interpolation between closest ranks) without one task holding every value.
+"""Exact quantiles of groups of any size.
 
-Spark's ``percentile`` merges a value -> count map of the whole group in one
-task.  Here each needed rank is found by selection: ``percentile_approx``
-(rank error at most m / accuracy) narrows a value range known to contain the
-rank, rows below the range are counted, and the range is narrowed again
-until it holds at most ``collect_limit`` rows, which are then read in order.
-Every pass is a filter and an aggregate over the column.
+Equal values are counted first, before any shuffle, then the counts are spread by
+range over all tasks.  Running counts inside each range, plus the sizes of the
+ranges before it, give every value its ranks.  So no task holds all values of a
+group, however large it is.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
-COLLECT_LIMIT = 5_000
+from loglens.session import materialize
 
 
-def _in_range(col, lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (col > F.lit(lo))
-    if hi is not None:
-        cond = cond & (col <= F.lit(hi))
-    return cond
+def summarize(df: DataFrame, value: str, quantiles: dict[str, float], keys: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``keys``: n, mean, min and max of ``value``, and a column for each named quantile.
 
-
-def values_at_ranks(values: DataFrame, col: str, ranks: Sequence[int], accuracy: int = ACCURACY,
-                    collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of the non-NULL ``col`` in ascending order.
-
-    All ranks are narrowed together: each round runs one aggregate for the
-    range sizes, one for the approximate bounds and one for the counts below
-    them, whatever the number of ranks.
+    Quantiles lie between the closest ranks, in proportion.  Nulls do not count; NaN
+    is the largest value.  Null keys form a group.
     """
-    c = F.col(col)
-    state = {r: [None, None, 0] for r in set(ranks)}   # rank -> [lo (excl), hi (incl), rows <= lo]
-    done: dict[int, float] = {}
-    for _ in range(64):
-        todo = [r for r in state if r not in done]
-        if not todo:
-            return done
-        conds = {r: _in_range(c, state[r][0], state[r][1]) for r in todo}
-        stats = values.agg(*[F.struct(F.count(F.when(conds[r], c)).alias("m"), F.min(F.when(conds[r], c)).alias("mn"),
-                                      F.max(F.when(conds[r], c)).alias("mx")).alias(f"s{i}")
-                             for i, r in enumerate(todo)]).collect()[0]
-        refine, small = [], []
-        for i, r in enumerate(todo):
-            st = stats[f"s{i}"]
-            if st["mn"] == st["mx"]:
-                done[r] = float(st["mn"])
-            elif st["m"] <= collect_limit:
-                small.append(r)
-            else:
-                refine.append((r, st))
-        for r in small:
-            rows = values.filter(conds[r]).select(c).orderBy(c).collect()
-            done[r] = float(rows[r - state[r][2]][0])
-        if not refine:
-            continue
-        aggs = []
-        for i, (r, st) in enumerate(refine):
-            m, k = st["m"], r - state[r][2]
-            margin = m // accuracy + 2
-            fr = [max(0.0, (k - margin) / m), min(1.0, (k + margin + 1) / m)]
-            aggs.append(F.percentile_approx(F.when(conds[r], c), F.array(*[F.lit(x) for x in fr]),
-                                            F.lit(accuracy)).alias(f"q{i}"))
-        bounds = values.agg(*aggs).collect()[0]
-        counts = values.agg(*[F.struct(F.count_if(conds[r] & (c <= F.lit(bounds[f"q{i}"][0]))).alias("a"),
-                                       F.count_if(conds[r] & (c <= F.lit(bounds[f"q{i}"][1]))).alias("b")).alias(f"c{i}")
-                              for i, (r, _) in enumerate(refine)]).collect()[0]
-        for i, (r, st) in enumerate(refine):
-            new_lo, new_hi = bounds[f"q{i}"]
-            a, b = counts[f"c{i}"]["a"], counts[f"c{i}"]["b"]
-            k = r - state[r][2]
-            if a <= k < b:
-                state[r] = [new_lo, new_hi, state[r][2] + a]
-            elif k < a and new_lo != st["mx"]:
-                state[r][1] = new_lo
-            elif k >= b:
-                state[r] = [new_hi, state[r][1], state[r][2] + b]
-            else:
-                # the rank sits among the values equal to the largest one of the range
-                done[r] = float(new_lo)
-    raise RuntimeError("quantile selection did not converge")
-
-
-def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], **kw) -> list[float | None]:
-    """Quantiles with linear interpolation between closest ranks (as numpy's default)."""
-    from loglens.session import materialize
-    # the refinement passes read this one column, kept once
-    values = materialize(df.select(col).filter(F.col(col).isNotNull() & ~F.isnan(F.col(col))))
-    n = values.count()
-    if n == 0:
-        return [None for _ in qs]
-    pos = [q * (n - 1) for q in qs]
-    need = sorted({math.floor(p) for p in pos} | {math.ceil(p) for p in pos})
-    at = values_at_ranks(values, col, need, **kw)
-    out = []
-    for p in pos:
-        lo_r, hi_r = math.floor(p), math.ceil(p)
-        out.append(at[lo_r] if hi_r == lo_r else at[lo_r] + (at[hi_r] - at[lo_r]) * (p - lo_r))
-    return out
+    keys = list(keys)
+    counted = materialize(df.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(value).alias("_n"))
+                          .repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id()))
+    names = {k: f"_of_{k}" for k in [*keys, "_range"]}
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy(*names).agg(F.sum("_n").alias("_size")).select(
+        *[F.col(k).alias(name) for k, name in names.items()],
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"), F.sum("_size").over(group).alias("_total"))
+    inside = Window.partitionBy(*names).orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counted.withColumn("_inside", F.sum("_n").over(inside))
+              .join(ranges, [F.col(k).eqNullSafe(F.col(name)) for k, name in names.items()])
+              .withColumn("_upto", F.col("_before") + F.col("_inside")))
+
+    v = F.col("_value")
+
+    def between_ranks(q: float) -> Column:
+        place = F.lit(q) * (F.col("_total") - 1)
+        low, high = (F.min(F.when(F.col("_upto") > rank, v)) for rank in (F.floor(place), F.ceil(place)))
+        share = F.max(place - F.floor(place))
+        return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+    return ranked.groupBy(*keys).agg(
+        F.sum("_n").alias("n"), (F.sum(v * F.col("_n")) / F.sum(F.when(v.isNotNull(), F.col("_n")))).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"),
+        *[between_ranks(q).alias(name) for name, q in quantiles.items()])

@@ -82,6 +82,19 @@ def metric_history(values: DataFrame, defs: DataFrame, name: str, days: int = 7)
             .select("metric_id", "timestamp", "value"))
 
 
+def reconcile(rows: DataFrame, store: DataFrame) -> DataFrame:
+    """Distinct log hashes per day and source: exported, stored, in both, missing from the store, only in the store."""
+    def hashes(df: DataFrame, stored: bool) -> DataFrame:
+        return df.select("log_hash", F.struct(F.lit(stored).alias("stored"), F.substring("timestamp", 1, 10).alias("day"), "source").alias("seen"))
+    # a hash that is stored counts where its stored row says
+    found = hashes(hashed_rows(rows), False).union(hashes(store, True)).groupBy("log_hash").agg(
+        F.max("seen").alias("seen"), F.bool_or(~F.col("seen.stored")).alias("exported"))
+    exported, stored = F.col("exported"), F.col("seen.stored")
+    return found.groupBy("seen.day", "seen.source").agg(
+        F.count_if(exported).alias("exported"), F.count_if(stored).alias("stored"), F.count_if(exported & stored).alias("in_both"),
+        F.count_if(exported & ~stored).alias("missing"), F.count_if(stored & ~exported).alias("extra"))
+
+
 def drop_orphan_samples(values: DataFrame, defs: DataFrame) -> DataFrame:
     """Metric samples whose definition still exists (deleting a definition deletes its samples)."""
     return values.join(defs.select("metric_id"), "metric_id", "left_semi")

@@ -23,13 +23,8 @@ def top_k(df: DataFrame, key: str, k: int, order: Sequence[Column], accuracy: in
     Rows with a NULL key sort last and are only kept if fewer than k rows
     have a key.
     """
-    stats = df.agg(F.count(F.col(key)).alias("n")).collect()[0]
-    n = stats["n"]
-    if n <= k:
-        return df.orderBy(*order).limit(k)
-    margin = 2 * (n // accuracy + 1)
-    q = min(1.0, (k + margin) / n)
-    if q >= 1.0:
-        return df.orderBy(*order).limit(k)
-    tau = df.agg(F.percentile_approx(F.col(key), F.lit(q), F.lit(accuracy)).alias("t")).collect()[0]["t"]
-    return df.filter(F.col(key) <= F.lit(tau)).orderBy(*order).limit(k)
+    n = df.agg(F.count(key)).first()[0]
+    share = min(1.0, (k + 2 * (n // accuracy + 1)) / max(n, 1))
+    bound = df.agg(F.percentile_approx(key, F.lit(share), F.lit(accuracy)).alias("bound")).first()["bound"]
+    near = F.col(key) <= F.lit(bound)
+    return df.where(near if n >= k else near | F.col(key).isNull()).orderBy(*order).limit(k)

@@ -22,6 +22,9 @@ from loglens.operators import sessions as S
 from loglens.operators import signatures as G
 from loglens.operators import store as ST
 from loglens.operators import timeseries as TS
+from loglens.operators.quantiles import summarize
+from loglens.plans import log_view
+from loglens.session import materialize
 from loglens.sources import tables as T
 
 SPLIT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
@@ -30,31 +33,21 @@ SPLIT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 # --- views -------------------------------------------------------------------------------------
 
 def view(spark: SparkSession, base: str) -> DataFrame:
-    return T.log_view(spark, base)
+    """Log rows without redelivered copies."""
+    return log_view.stored(spark, base).select(*T.LOG_ROW_SCHEMA.names)
 
 
 def enriched(spark: SparkSession, base: str) -> DataFrame:
-    """The enriched log view (see ``row_wise_then_dedup`` for where copies are removed).
-
-    Enrichment is row-wise and redelivered copies are identical, so on large
-    inputs copies are removed after it and the de-duplicating shuffle carries
-    only the columns a query goes on to use, not whole messages.
-    """
-    rules = T.load_category_rules(spark, base)
-    return T.row_wise_then_dedup(T.log_rows(spark, base), lambda rows: E.enrich(rows, rules))
-
-
-def per_message(spark: SparkSession, base: str, row_op, keys: tuple = ("message_id",)) -> DataFrame:
-    """A row-wise operator over the log rows with redelivered copies removed (see ``row_wise_then_dedup``)."""
-    return T.row_wise_then_dedup(T.log_rows(spark, base), row_op, keys)
+    """The stored log view with message_length and category; the category follows the rules as they are now."""
+    return E.categorize(log_view.stored(spark, base), T.load_category_rules(spark, base))
 
 
 def rum_rows(spark: SparkSession, base: str) -> DataFrame:
-    return per_message(spark, base, XT.rum_events, ("message_id", "ordinal"))
+    return XT.rum_events(view(spark, base))
 
 
 def latency_rows(spark: SparkSession, base: str) -> DataFrame:
-    return per_message(spark, base, XT.latency)
+    return log_view.stored(spark, base).where(F.col("latency_ms").isNotNull())
 
 
 def split_lit() -> "F.Column":
@@ -72,7 +65,7 @@ def normalize_columns(spark, base):
 
 
 def mask_pii(spark, base):
-    return per_message(spark, base, lambda r: r.select("message_id", X.mask_pii("message").alias("masked_message")))
+    return view(spark, base).select("message_id", X.mask_pii("message").alias("masked_message"))
 
 
 def parse_json_message(spark, base):
@@ -87,12 +80,11 @@ def json_row_level_category(spark, base):
 
 
 def trace_id_extract(spark, base):
-    return per_message(spark, base, lambda r: r.select("message_id", X.trace_id("message").alias("trace_id")))
+    return log_view.stored(spark, base).select("message_id", "trace_id")
 
 
 def url_host(spark, base):
-    return per_message(spark, base, lambda r: XT.url_hosts(r.select("message_id", "message")).select(
-        "message_id", "ordinal", "host"), ("message_id", "ordinal"))
+    return XT.url_hosts(view(spark, base)).select("message_id", "ordinal", "host")
 
 
 def explorer_prepare(spark, base):
@@ -110,6 +102,11 @@ def format_alert_row(spark, base):
     return v.select("message_id", E.format_alert_body(v).alias("body"))
 
 
+def alert_table_row(spark, base):
+    e = enriched(spark, base)
+    return e.select("message_id", E.alert_table(e).alias("body"))
+
+
 def gelf_payload(spark, base):
     v = view(spark, base)
     return v.select("message_id", E.gelf_payload(v).alias("payload"))
@@ -122,17 +119,17 @@ def latency_extract(spark, base):
 
 
 def system_metrics(spark, base):
-    return per_message(spark, base, XT.system_metrics).select(
+    return XT.system_metrics(view(spark, base)).select(
         "message_id", "timestamp", "source", "cpu", "mem", "disk", "network")
 
 
 def api_metrics(spark, base):
-    return per_message(spark, base, XT.api_calls).select(
+    return XT.api_calls(view(spark, base)).select(
         "message_id", "timestamp", "method", "endpoint", "status", "status_category")
 
 
 def cicd_metrics(spark, base):
-    return per_message(spark, base, XT.cicd_runs).select("message_id", "timestamp", "status", "stage", "duration_s")
+    return XT.cicd_runs(view(spark, base)).select("message_id", "timestamp", "status", "stage", "duration_s")
 
 
 def rum_metrics(spark, base):
@@ -149,8 +146,7 @@ def metric_definitions(spark, base) -> list[dict]:
 
 def custom_metrics(spark, base):
     defs = metric_definitions(spark, base)
-    return per_message(spark, base, lambda r: XT.custom_metric_values(r, defs).select(
-        "metric_id", "message_id", "timestamp", "value"), ("metric_id", "message_id"))
+    return XT.custom_metric_values(view(spark, base), defs).select("metric_id", "message_id", "timestamp", "value")
 
 
 def metric_threshold_breach(spark, base):
@@ -166,6 +162,10 @@ def request_log_parse(spark, base):
         "logged_at", "instance", "method", "path", "status", "duration_ms")
 
 
+def multiline_log_records(spark, base):
+    return XT.whole_records(T.table(spark, base, "collector_lines"))
+
+
 def stack_trace_metrics(spark, base):
     paths = XT.stack_paths(enriched(spark, base))
     return paths.groupBy("stack_trace", "depth").agg(F.count(F.lit(1)).alias("count")).select("stack_trace", "count", "depth")
@@ -188,41 +188,22 @@ def category_counts(spark, base):
 
 
 def level_counts(spark, base):
-    return enriched(spark, base).groupBy("log_level").agg(F.count(F.lit(1)).alias("count"))
+    return log_view.stored(spark, base).groupBy("log_level").agg(F.count(F.lit(1)).alias("count"))
 
 
 def bottlenecks(spark, base, threshold_ms: float = 1000.0):
     slow = latency_rows(spark, base).filter(F.col("latency_ms") > threshold_ms)
-    return slow.groupBy("source").agg(
-        F.count(F.lit(1)).alias("slow_count"), F.avg("latency_ms").alias("avg_latency"),
-        F.max("latency_ms").alias("max_latency"), F.percentile("latency_ms", 0.95).alias("p95_latency"))
+    return summarize(slow, "latency_ms", {"p95": 0.95}, ["source"]).select(
+        "source", F.col("n").alias("slow_count"), F.col("mean").alias("avg_latency"), F.col("max").alias("max_latency"),
+        F.col("p95").alias("p95_latency"))
 
 
-# Largest column whose exact percentiles come from one value histogram in one task.
-HISTOGRAM_LIMIT = 5_000_000
-
-
-def latency_summary(spark, base, histogram_limit: int = HISTOGRAM_LIMIT):
-    """Count, mean, deviation, extremes and exact percentiles of all extracted latencies.
-
-    Up to ``histogram_limit`` latencies the percentiles come from Spark's
-    exact ``percentile``; above it, from selection by quantile refinement
-    (``operators/quantiles.py``), so no task holds every distinct value.
-    """
-    rows = latency_rows(spark, base).select("latency_ms")
-    lat = F.col("latency_ms")
-    base_aggs = [F.count(lat).alias("count"), F.avg(lat).alias("mean"), F.stddev_samp(lat).alias("std"),
-                 F.min(lat).alias("min"), F.max(lat).alias("max")]
-    names = ("p50", "p90", "p95", "p99")
-    qs = (0.5, 0.9, 0.95, 0.99)
-    if rows.count() <= histogram_limit:
-        agg = rows.agg(*base_aggs, F.percentile(lat, F.array(*[F.lit(q) for q in qs])).alias("_q"))
-        return agg.select("count", "mean", "std", "min", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
-                          "max")
-    from loglens.operators.quantiles import exact_quantiles
-    values = exact_quantiles(rows, "latency_ms", list(qs))
-    qdf = spark.createDataFrame([tuple(values)], ", ".join(f"{n} double" for n in names))
-    return rows.agg(*base_aggs).crossJoin(qdf).select("count", "mean", "std", "min", *names, "max")
+def latency_summary(spark, base):
+    """Count, mean, deviation, extremes and exact percentiles of all extracted latencies."""
+    rows = latency_rows(spark, base)
+    summary = summarize(rows, "latency_ms", {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99})
+    return summary.crossJoin(rows.agg(F.stddev_samp("latency_ms").alias("std"))).select(
+        F.coalesce("n", F.lit(0)).alias("count"), "mean", "std", "min", "p50", "p90", "p95", "p99", "max")
 
 
 def latency_histogram(spark, base, bins: int = 30):
@@ -239,8 +220,7 @@ def latency_histogram(spark, base, bins: int = 30):
 
 def latency_by_source(spark, base, top: int = 10):
     rows = latency_rows(spark, base).filter(F.col("source").isNotNull())
-    per = rows.groupBy("source").agg(F.avg("latency_ms").alias("mean"), F.count(F.lit(1)).alias("count"),
-                                     F.percentile("latency_ms", 0.95).alias("p95"))
+    per = summarize(rows, "latency_ms", {"p95": 0.95}, ["source"]).select("source", "mean", F.col("n").alias("count"), "p95")
     return per.orderBy(F.col("mean").desc(), F.col("source")).limit(top)
 
 
@@ -249,18 +229,17 @@ def security_status_counts(spark, base):
 
 
 def golden_signals(spark, base):
-    e = enriched(spark, base)
-    lat = X.latency_ms("message")
+    e = log_view.stored(spark, base)
     agg = e.agg(F.count(F.lit(1)).alias("traffic"),
                 F.count_if(F.col("log_level").isin(P.ERROR_LEVELS)).alias("error_count"),
-                F.avg(lat).alias("avg_latency_ms"))
+                F.avg("latency_ms").alias("avg_latency_ms"))
     return agg.select("traffic", "error_count",
                       F.coalesce(F.try_divide(F.lit(100.0) * F.col("error_count"), F.col("traffic")),
                                  F.lit(0.0)).alias("error_rate_pct"), "avg_latency_ms")
 
 
 def api_rows(spark, base):
-    return per_message(spark, base, XT.api_calls)
+    return XT.api_calls(view(spark, base))
 
 
 def api_status_kpis(spark, base):
@@ -287,7 +266,7 @@ def api_top_endpoints(spark, base, top: int = 15):
 
 
 def cicd_rows(spark, base):
-    return per_message(spark, base, XT.cicd_runs)
+    return XT.cicd_runs(view(spark, base))
 
 
 def cicd_kpis(spark, base):
@@ -305,12 +284,9 @@ def cicd_stage_status(spark, base):
 
 
 def five_numbers(df, kind: str, name_col: str, value_col: str):
-    v = F.col(value_col)
-    q = F.percentile(v, F.array(*[F.lit(x) for x in (0.25, 0.5, 0.75)]))
-    return df.groupBy(F.col(name_col).alias("name")).agg(
-        F.count(v).alias("n"), F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max")
-    ).select(F.lit(kind).alias("kind"), "name", "n", "min", F.col("_q")[0].alias("q1"),
-             F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+    named = df.select(F.col(name_col).alias("name"), F.col(value_col).alias("value"))
+    return summarize(named, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["name"]).select(
+        F.lit(kind).alias("kind"), "name", "n", "min", "q1", "median", "q3", "max")
 
 
 def boxplot_stats(spark, base):
@@ -321,7 +297,7 @@ def boxplot_stats(spark, base):
 
 
 def infra_kpis(spark, base):
-    m = per_message(spark, base, XT.system_metrics)
+    m = XT.system_metrics(view(spark, base))
     latest = F.struct(F.col("cpu").alias("cpu"), F.col("mem").alias("mem"))
     order = F.when(F.col("timestamp").isNotNull(), F.struct("timestamp", "message_id"))
     agg = m.agg(F.max("cpu").alias("max_cpu"), F.avg("mem").alias("avg_mem"), F.max("disk").alias("max_disk"),
@@ -352,9 +328,7 @@ def trace_summary(spark, base):
 
 
 def top_traces(spark, base, top: int = 15):
-    rows = per_message(spark, base, lambda r: r.select(
-        "message_id", X.normalized_trace_id(X.trace_id("message")).alias("trace_id")).filter(
-        F.col("trace_id").isNotNull()))
+    rows = log_view.stored(spark, base).select(X.normalized_trace_id("trace_id").alias("trace_id")).where("trace_id IS NOT NULL")
     return (rows.groupBy("trace_id").agg(F.count(F.lit(1)).alias("events"))
             .orderBy(F.col("events").desc(), F.col("trace_id")).limit(top))
 
@@ -363,6 +337,17 @@ def top_stacks(spark, base, top: int = 20):
     return stack_trace_metrics(spark, base).orderBy(F.col("count").desc(), F.col("stack_trace")).limit(top)
 
 
+def trace_hops(spark, base):
+    """How often one service follows another inside a trace, how long that takes and how often it ends in an error."""
+    rows = log_view.stored(spark, base)
+    hops = materialize(R.trace_hops(rows.withColumn("trace_id", X.normalized_trace_id("trace_id"))))
+    gaps = summarize(hops, "gap_ms", {"p95_gap_ms": 0.95}, ["from_source", "to_source"]).select(
+        "from_source", "to_source", F.col("n").alias("hops"), F.col("mean").alias("avg_gap_ms"), "p95_gap_ms")
+    counts = hops.groupBy("from_source", "to_source").agg(F.count_distinct("trace_id").alias("traces"), F.count_if("is_error").alias("error_hops"))
+    return gaps.join(counts, ["from_source", "to_source"]).select(
+        "from_source", "to_source", "hops", "traces", "avg_gap_ms", "p95_gap_ms", "error_hops")
+
+
 def js_error_counts(spark, base):
     return (rum_rows(spark, base).filter(F.col("type") == "js_error")
             .groupBy("name").agg(F.count(F.lit(1)).alias("count")))
@@ -373,6 +358,13 @@ def rum_vitals(spark, base):
             .groupBy("name").agg(F.count(F.lit(1)).alias("samples"), F.avg("value").alias("mean_value")))
 
 
+def rum_vitals_trend(spark, base, days: int = 7):
+    """Web vitals per day over the last ``days`` days before the newest one."""
+    vitals = rum_rows(spark, base).where("type = 'vital'").select("timestamp", F.to_date("timestamp").alias("day"), "name", "value")
+    return summarize(newest_window(vitals, days * 86_400), "value", {"median": 0.5, "p75": 0.75}, ["day", "name"]).select(
+        "day", "name", F.col("n").alias("samples"), F.col("mean").alias("mean_value"), "median", "p75")
+
+
 def custom_metric_stats(spark, base):
     values = T.table(spark, base, "metric_values")
     defs = T.table(spark, base, "metric_defs").select("metric_id", "name")
@@ -387,6 +379,10 @@ def cache_stats(spark, base):
                  F.max("cached_at").alias("last_cached"), F.count("feedback_score").alias("rated"))
 
 
+def store_reconciliation(spark, base):
+    return ST.reconcile(T.log_rows(spark, base), T.table(spark, base, "stored_logs"))
+
+
 def unique_sources(spark, base):
     return T.table(spark, base, "stored_logs").select("source").distinct().orderBy("source")
 
@@ -489,9 +485,9 @@ def watchdog_filter(spark, base):
 
 
 def newest_window(df: DataFrame, seconds: int, ts: str = "timestamp") -> DataFrame:
-    t = df.agg(F.max(ts).alias("_T"))
-    return (df.filter(F.col(ts).isNotNull()).crossJoin(F.broadcast(t))
-            .filter(F.col(ts) >= F.col("_T") - F.make_interval(secs=F.lit(seconds))).drop("_T"))
+    """Rows of the last ``seconds`` before the newest one; the bound is a value, so it reaches the files of ``df``."""
+    newest = df.agg(F.unix_micros(F.max(ts)).alias("t")).first()["t"]
+    return df.where(F.lit(False) if newest is None else F.col(ts) >= F.timestamp_micros(F.lit(newest - seconds * 1_000_000)))
 
 
 def metric_log_filter(spark, base, seconds: int = 300):
@@ -509,7 +505,7 @@ def log_export_fetch(spark, base, range_s: int = 300, limit: int = 1000,
 
 def alert_rule_match(spark, base, levels=("Error", "Fail"), keyword: str = "timeout",
                      latency_threshold_ms: float = 5000.0):
-    e = enriched(spark, base).withColumn("latency_ms", X.latency_ms("message"))
+    e = log_view.stored(spark, base)
     if levels:
         e = e.filter(F.col("log_level").isin(list(levels)))
     if keyword:
@@ -721,21 +717,19 @@ def source_health_scorecard(spark, base):
     parsed once into a narrow table kept by a reliable checkpoint; the four
     aggregates then read that table instead of parsing the messages again.
     """
-    from loglens.session import materialize
     e = enriched(spark, base)
     is_err = F.col("log_level").isin(P.ERROR_LEVELS)
     all_facts = materialize(e.select(
-        "source", "message_id", "timestamp", "log_level",
-        X.latency_ms("message").alias("latency_ms"),
+        "source", "message_id", "timestamp", "log_level", "latency_ms",
         F.when(is_err & F.col("timestamp").isNotNull(), X.error_signature("message", None)).alias("signature"),
         F.when(F.col("timestamp").isNotNull(),
                F.when(F.col("timestamp") >= split_lit(), "main").otherwise("ref")).alias("period")))
     facts = all_facts.filter(F.col("source").isNotNull())
     base_stats = facts.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("log_level").isin(P.ERROR_LEVELS)).alias("_err"),
-        F.avg("latency_ms").alias("avg_latency_ms"),
-        F.percentile("latency_ms", 0.95).alias("p95_latency_ms"))
+        F.count_if(F.col("log_level").isin(P.ERROR_LEVELS)).alias("_err"))
+    latencies = summarize(facts, "latency_ms", {"p95_latency_ms": 0.95}, ["source"]).select(
+        "source", F.col("mean").alias("avg_latency_ms"), "p95_latency_ms")
     incidents = S.incident_sessions(facts).groupBy("source").agg(F.count(F.lit(1)).alias("incidents"))
     errs = facts.filter(F.col("signature").isNotNull())
     # signatures of rows without a source still count for the reference period
@@ -743,7 +737,7 @@ def source_health_scorecard(spark, base):
     per_src_new = (errs.filter(F.col("period") == "main").select("source", "signature").distinct()
                    .join(new_sigs, "signature", "left_semi")
                    .groupBy("source").agg(F.count(F.lit(1)).alias("new_signatures")))
-    return (base_stats.join(incidents, "source", "left").join(per_src_new, "source", "left")
+    return (base_stats.join(latencies, "source", "left").join(incidents, "source", "left").join(per_src_new, "source", "left")
             .select("source", "rows", (F.lit(100.0) * F.col("_err") / F.col("rows")).alias("error_rate_pct"),
                     "avg_latency_ms", "p95_latency_ms",
                     F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),

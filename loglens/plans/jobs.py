@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.functions import patterns as P
 from loglens.functions import text as X
-from loglens.operators import enrich as E
 from loglens.operators import extract as XT
 from loglens.operators import signatures as G
 from loglens.operators import store as ST
 from loglens.operators import timeseries as TS
 from loglens.plans import catalog as C
+from loglens.plans import log_view
 from loglens.session import run_dir
 from loglens.sources import files
 from loglens.sources import tables as TB
@@ -39,8 +40,7 @@ ENRICHED_CSV_SCHEMA = T.StructType([
 def batch_log_analysis(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Command-line flow: read rows with an explicit schema, enrich, write quoted CSV, count categories."""
     out = out or run_dir(spark, "batch_log_analysis")
-    rows = TB.dedup_log_rows(TB.log_rows(spark, base))
-    enriched = E.enrich(rows, TB.load_category_rules(spark, base)).select(*E.ENRICHED_COLUMNS)
+    enriched = C.enrich_logs(spark, base)
     files.write_quoted_csv(enriched, f"{out}/enriched")
     return enriched.groupBy("category").agg(F.count(F.lit(1)).alias("count")).orderBy(
         F.col("count").desc(), F.col("category"))
@@ -215,3 +215,55 @@ def masked_log_export(spark: SparkSession, base: str, out: str | None = None, **
         "message_id", "timestamp", "source", X.mask_pii("message").alias("message"), "log_level", "category")
     rows.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def metric_definition_delete(spark: SparkSession, base: str, name: str = "cpu_percent", out: str | None = None) -> DataFrame:
+    """Delete the definition ``name`` and all samples without a definition; both tables are stored anew, the samples returned."""
+    out = out or run_dir(spark, "metric_definition_delete")
+    left = TB.table(spark, base, "metric_defs").where(~F.col("name").eqNullSafe(name))
+    left.write.mode("overwrite").parquet(f"{out}/metric_defs.parquet")
+    samples = ST.drop_orphan_samples(TB.table(spark, base, "metric_values"), TB.table(spark, out, "metric_defs"))
+    samples.select("metric_id", "timestamp", "value").write.mode("overwrite").parquet(f"{out}/metric_values.parquet")
+    return TB.table(spark, out, "metric_values")
+
+
+def analysis_cache_update(spark: SparkSession, base: str, out: str | None = None, clear: bool = False) -> DataFrame:
+    """Save an analysis of every error message, rate those of repeated messages, and store the cache; ``clear`` empties it.
+
+    A new analysis replaces the entry of the same message.
+    """
+    out = out or run_dir(spark, "analysis_cache")
+    cache = TB.table(spark, base, "analysis_cache")
+    view = log_view.stored(spark, base).where("message IS NOT NULL")
+    errors = view.where(F.col("log_level").isin(P.CRITICAL_LEVELS)).groupBy("message").agg(F.max("timestamp").alias("cached_at"))
+    new = errors.select(
+        F.md5("message").alias("msg_hash"), F.col("message").alias("original_message"), F.concat(F.lit("Analysis: "), "message").alias("ai_response"),
+        "cached_at", F.lit("System").alias("requested_by"), F.lit(0).alias("feedback_score"))
+    entries = cache.dropDuplicates(["msg_hash"]).join(new.select("msg_hash"), "msg_hash", "left_anti").select(new.columns).union(new)
+    repeated = view.groupBy(F.col("message").alias("original_message")).agg(F.lit(1).alias("rating"), F.count("*").alias("rows")).where("rows > 1")
+    rated = entries.join(repeated, "original_message", "left").withColumn("feedback_score", F.coalesce("rating", "feedback_score").cast("int"))
+    rated.select(new.columns).where(F.lit(not clear)).write.mode("overwrite").parquet(f"{out}/analysis_cache.parquet")
+    return TB.table(spark, out, "analysis_cache")
+
+
+def add_to_rollup(enriched: DataFrame, path: str) -> None:
+    """Add whole days of arrival to the hourly rollup at ``path``.
+
+    Each day of arrival has a part of its own, so a day that comes again replaces
+    itself, and late rows reach their hour when the parts are summed.
+    """
+    hours = enriched.groupBy(F.to_date("received_at").alias("arrived"), F.date_trunc("hour", "timestamp").alias("hour_start"), "source", "log_level", "category").agg(
+        F.count("*").alias("rows"), F.count("latency_ms").alias("latencies"), F.sum("latency_ms").alias("latency_sum_ms"), F.max("latency_ms").alias("latency_max_ms"))
+    hours.write.partitionBy("arrived").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).groupBy("hour_start", "source", "log_level", "category").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "latencies", "latency_sum_ms")], F.max("latency_max_ms").alias("latency_max_ms"))
+
+
+def hourly_log_rollup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rows and latencies per hour, source, level and category, kept by day of arrival."""
+    out = out or run_dir(spark, "hourly_rollup")
+    add_to_rollup(C.enriched(spark, base), out)
+    return read_rollup(spark, out)

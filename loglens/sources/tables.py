@@ -73,34 +73,6 @@ def dedup_log_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["message_id"])
 
 
-def scan_splits(df: DataFrame) -> int:
-    """Number of input splits of a scan (planning only, no job)."""
-    return df.rdd.getNumPartitions()
-
-
-def row_wise_then_dedup(rows: DataFrame, op, keys: tuple = ("message_id",)) -> DataFrame:
-    """Apply a row-wise operator (one row or none per input row) and remove redelivered copies.
-
-    With many input splits the operator runs first, so the de-duplicating
-    shuffle carries only the columns later steps use.  When the scan has
-    fewer splits than cores (a small table in one file), copies are removed
-    first so that the shuffle spreads the per-row work over all cores.
-
-    ``keys`` identify an output row of ``op`` (e.g. message_id and ordinal
-    for operators that emit one row per match); copies of an input row give
-    identical output rows, so de-duplicating on them is exact.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if scan_splits(rows) < cores:
-        return op(dedup_log_rows(rows))
-    return op(rows).dropDuplicates(list(keys))
-
-
-def log_view(spark: SparkSession, base: str) -> DataFrame:
-    """The log view: exported log rows with redeliveries removed."""
-    return dedup_log_rows(log_rows(spark, base))
-
-
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Canonical ``timestamp, source, message`` with ingestion defaults.
 

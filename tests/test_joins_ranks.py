@@ -171,10 +171,3 @@ def test_hourly_latency_percentiles_rank_bound(spark, base):
             hi = np.searchsorted(vals, r[col], side="right")
             assert hi >= lo, f"{col} is not a value of the group"
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
-
-
-def test_latency_summary_selection_path(spark, base):
-    small = C.latency_summary(spark, base).toPandas().iloc[0]
-    large = C.latency_summary(spark, base, histogram_limit=0).toPandas().iloc[0]
-    for c in ("count", "mean", "std", "min", "p50", "p90", "p95", "p99", "max"):
-        assert (pd.isna(small[c]) and pd.isna(large[c])) or np.isclose(small[c], large[c], rtol=1e-12)
