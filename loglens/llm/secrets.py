@@ -106,10 +106,13 @@ def ordinary(token: str) -> float:
 
 
 def discoveries(tokens: list[tuple[int, str]]) -> list[tuple[int, str]]:
-    """The tokens of one text that look random, at a bounded share of false ones (Benjamini and Hochberg)."""
-    chances = sorted((ordinary(token), start, token) for start, token in tokens)
+    """The tokens of one text that look random, at a bounded share of false ones (Benjamini and Hochberg).
+
+    Only tokens that fit their alphabet count, so that names and paths around a secret do not hide it.
+    """
+    chances = sorted((ordinary(token), start, token) for start, token in tokens if fit(token) >= FIT)
     passed = [k for k, (p, _, _) in enumerate(chances, 1) if p * len(chances) <= k * FALSE_DISCOVERIES]
-    return [(start, token) for _, start, token in chances[:max(passed, default=0)] if fit(token) >= FIT]
+    return [(start, token) for _, start, token in chances[:max(passed, default=0)]]
 
 
 def find(column: pa.Array) -> list[list[tuple[int, int, int]]]:

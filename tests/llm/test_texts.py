@@ -75,6 +75,17 @@ def test_random_tokens_are_told_from_names(alphabet, least):
     assert sum(bool(secrets.discoveries([(0, n)])) for n in names) <= 6
 
 
+@pytest.mark.parametrize("alphabet, length", [("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 20), ("0123456789ABCDEF", 32)])
+def test_ordinary_long_tokens_do_not_hide_a_secret(alphabet, length):
+    r = random.Random(5)
+    words = ["user", "account", "manager", "list", "index", "value", "2024", "src", "main", "config"]
+    names = [(100 * i, r.choice("/_-").join(r.choices(words, k=7))) for i in range(1, 1000)] + [(200000, "-" * 60)]
+    tokens = [(0, "".join(r.choices(alphabet, k=length))) for _ in range(30)]  # invented keys
+    alone = sum(token in secrets.discoveries([token]) for token in tokens)
+    assert alone >= 24
+    assert sum(token in secrets.discoveries([token, *names]) for token in tokens) == alone
+
+
 def test_secrets_are_replaced(spark):
     # an invented password and hexadecimal key
     docs = spark.createDataFrame([(1, 'é password = "abcdefghijkl1" and 0123456789abcdef01 end', 1, "x"), (2, None, 2, "y"), (3, "plain", 3, None)], SCHEMA)
