@@ -24,10 +24,15 @@ from loglens.llm.text_arrays import Texts
 
 WORDS_PER_RUN = 5
 SIMILARITY = 0.8
-KEYS = 24
+#: Of pairs of 100 words with a fifth of them replaced, so many keys find 99 %.
+KEYS = 170
 #: Edits up to which alignment follows diagonals; beyond, it fills the band row by row.
 FEW_EDITS = 40
 LAST = np.uint64(2**64 - 1)
+#: Low bits of a hash that hold the place of its run.
+ROW_BITS = np.uint64(30)
+ROW = np.uint64(2**30 - 1)
+RUNS_AT_ONCE = 1 << 15
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -61,19 +66,24 @@ def ordered_keys(t: Texts, n_keys: int = KEYS) -> np.ndarray:
     first = np.maximum.accumulate(np.where(fresh, np.arange(len(run)), 0))
     run[order] += np.uint64(0x9E3779B97F4A7C15) * (np.arange(len(run)) - first).astype(np.uint64)
     starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
-    rows = np.arange(len(run), dtype=np.uint64) & np.uint64(0xFFFFFF)  # unique within a slice of texts
-    single = np.diff(np.r_[starts, len(run)]) == 1
-    base = (np.arange(len(run)) >> 24 << 24)[starts]
-    for k, seed in enumerate(mixed(np.arange(1, n_keys + 1, dtype=np.uint64))):
-        value = ((run ^ seed) * np.uint64(0xBF58476D1CE4E5B9))
-        value = ((value ^ (value >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)) & ~np.uint64(0xFFFFFF) | rows
-        a = base + (np.minimum.reduceat(value, starts) & np.uint64(0xFFFFFF)).astype(np.int64)
-        a += (a < starts) * (1 << 24)
-        value[a] = LAST
-        b = base + (np.minimum.reduceat(value, starts) & np.uint64(0xFFFFFF)).astype(np.int64)
-        b += (b < starts) * (1 << 24)
-        b = np.where(single, a, b)
-        keys[text[starts], k] = mixed(mixed(run[np.minimum(a, b)] + seed) ^ run[np.maximum(a, b)]).view(np.int64)
+    ends = np.r_[starts[1:], len(run)]
+    factors = mixed(np.arange(1, n_keys + 1, dtype=np.uint64)) | np.uint64(1)
+    done = 0
+    while done < len(starts):  # a few texts at a time, so that their runs stay in the processor's cache
+        upto = max(done + 1, int(np.searchsorted(ends, starts[done] + RUNS_AT_ONCE, "right")))
+        own, offset = run[starts[done]:ends[upto - 1]], starts[done:upto] - starts[done]
+        high, rows, value = own << ROW_BITS, np.arange(len(own), dtype=np.uint64), np.empty_like(own)
+        least = np.empty((2, n_keys, upto - done), np.uint64)
+        for k, factor in enumerate(factors):
+            np.multiply(high, factor, out=value)
+            value |= rows
+            np.minimum.reduceat(value, offset, out=least[0, k])
+            value[least[0, k] & ROW] = LAST
+            np.minimum.reduceat(value, offset, out=least[1, k])
+        a, b = (least & ROW).astype(np.int64)
+        b = np.where(ends[done:upto] - starts[done:upto] == 1, a, b)
+        keys[text[starts[done:upto]]] = mixed(mixed(own[np.minimum(a, b)] + factors[:, None]) ^ own[np.maximum(a, b)]).view(np.int64).T
+        done = upto
     return keys
 
 

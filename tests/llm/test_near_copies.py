@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loglens.llm import near_copies
+from loglens.llm.text_arrays import Texts
 
 
 def edits(a, b):
@@ -68,6 +70,20 @@ def test_classes(spark):
     assert near_copies.classes(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("replaced, recall", [(10, 0.999), (15, 0.995), (20, 0.98)])
+def test_keys_find_pairs_up_to_the_accepted_edits(replaced, recall):
+    r = random.Random(5)
+    vocabulary, pairs = [f"w{i}" for i in range(5000)], []
+    for _ in range(1000):
+        a = r.choices(vocabulary, k=100)
+        b = list(a)
+        for i in r.sample(range(100), replaced):
+            b[i] = r.choice(vocabulary)
+        pairs.append((" ".join(a), " ".join(b)))
+    x, y = (near_copies.ordered_keys(Texts(pa.array(texts))) for texts in zip(*pairs))
+    assert (x == y).any(axis=1).mean() >= recall
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(139, 7), (200, 201), (201, 200), (300, 300)]
     got = {x["id"]: x["class"] for x in near_copies.components(spark.createDataFrame(links, "a long, b long")).collect()}
