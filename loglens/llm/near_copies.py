@@ -4,7 +4,9 @@ Texts with equal words are one text from the start.  Every other text gets a num
 of keys.  A key names the two smallest of its five-word runs under one hash function,
 in the order in which they stand in the text; runs that repeat are told apart by
 their occurrence.  Texts that share a key are compared with the first text that has it, and
-an alignment of their words within a band decides.  Linked texts form classes.
+an alignment of their words within a band decides.  Linked texts form classes.  Texts
+of different classes that share a key are then compared with each other, unless counts of
+their words already tell that too many differ.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.tables import map_slices, read, store
@@ -26,6 +28,9 @@ WORDS_PER_RUN = 5
 SIMILARITY = 0.8
 #: Of pairs of 100 words with a fifth of them replaced, so many keys find 99 %.
 KEYS = 170
+#: Bins in which the words of a text are counted, and texts of one key that are compared at once.
+BINS = 256
+BLOCK = 2000
 #: Edits up to which alignment follows diagonals; beyond, it fills the band row by row.
 FEW_EDITS = 40
 LAST = np.uint64(2**64 - 1)
@@ -87,6 +92,16 @@ def ordered_keys(t: Texts, n_keys: int = KEYS) -> np.ndarray:
     return keys
 
 
+def word_counts(t: Texts) -> np.ndarray:
+    """Words of every text by bins of their hash, a row each; counts end at 255."""
+    number, distinct = t.word_numbers
+    bins = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct)).astype(np.int64) % BINS
+    cell, counts = np.unique(t.words[2] * BINS + bins[number], return_counts=True)
+    out = np.zeros(t.n * BINS, np.uint8)
+    out[cell] = np.minimum(counts, 255)
+    return out.reshape(t.n, BINS)
+
+
 def similar(a: list, b: list, least: float = SIMILARITY) -> bool:
     """Whether the edits that turn ``a`` into ``b`` are at most ``1 - least`` of the longer one."""
     limit = int((1 - least) * max(len(a), len(b)) + 1e-9)
@@ -194,7 +209,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def sketch(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Rows (id, words, n_words, keys): a digest of the words of each text that has some, and its keys."""
+    """Rows (id, words, n_words, counts, keys): a digest of the words of each text that has some, their counts by bins, and its keys."""
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             t = Texts(batch.column(text))
@@ -206,9 +221,10 @@ def sketch(docs: DataFrame, text: str, key: str) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(b" ".join(spaced[cuts[i]:cuts[i + 1]].split())) for i in full.tolist()]
             return pa.RecordBatch.from_pydict({
                 "id": batch.column(key).take(pa.array(full)), "words": pa.array(digests, pa.binary()), "n_words": pa.array(counts[full], pa.int32()),
+                "counts": pa.array([row.tobytes() for row in word_counts(t)[full]], pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * KEYS, pa.int32()), pa.array(keys[full].ravel()))})
         return step
-    return map_slices(docs.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, keys array<long>", text)
+    return map_slices(docs.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, counts binary, keys array<long>", text)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -222,6 +238,38 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def possible_pairs(group: pa.Table) -> pa.Table:
+    """Pairs (a, b) of different classes in two blocks of texts whose counts of words allow that they are similar."""
+    ids, kind, size, block = (group.column(c).to_numpy() for c in ("id", "class", "n_words", "block"))
+    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
+    order = np.argsort(size, kind="stable")
+    ids, kind, size, block, counts = ids[order], kind[order], size[order], block[order], counts[order]
+    across, found = block.min() != block.max(), [np.empty((0, 2), np.int64)]
+    stops = np.searchsorted(size * SIMILARITY, size + 1e-6, "right")
+    for i, stop in enumerate(stops.tolist()):
+        other = i + 1 + np.flatnonzero((kind[i + 1:stop] != kind[i]) & (not across or block[i + 1:stop] != block[i]))
+        if len(other):
+            apart = (np.maximum(counts[other], counts[i]) - np.minimum(counts[other], counts[i])).sum(1, dtype=np.int64)
+            other = other[apart + size[other] - size[i] <= 2 * (1 - SIMILARITY) * size[other] + 1e-6]
+            found.append(np.c_[np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])])
+    a, b = np.concatenate(found).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def remaining_pairs(shared: DataFrame, sketches: DataFrame, linked: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share a key, are in different classes so far and may be similar.
+
+    The texts of a key are dealt into blocks, and each two blocks are compared in a task of their own.
+    """
+    named = shared.select("key", "id", "n_words").join(linked, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    mixed_keys = named.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
+    dealt = (named.join(mixed_keys.select("key", blocks.alias("blocks")), "key").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+             .join(sketches.select("id", "counts"), "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    return (dealt.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "class", "n_words", "block", "counts")
+            .groupBy("key", "x", "y").applyInArrow(possible_pairs, "a long, b long").distinct())
+
+
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Rows (id, class) of all documents that belong to a class of two or more; the class is its smallest id.
 
@@ -229,20 +277,24 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     one into the other.  A null text or one without words has no class, nor has a row
     without an id; rows that repeat an id count as one document.
     """
+    def aligned_pairs(pairs: DataFrame) -> DataFrame:
+        named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        texts = store(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(named.hint("shuffle_hash"), "id").dropDuplicates(["id"]), "texts")
+        return store(confirm(pairs, texts), "links")
     sketches = store(sketch(docs, text, key), "sketches")
     # copies of a text are represented by its smallest id from here on
     originals = store(sketches.groupBy("words").agg(F.min("id").alias("original"), F.count("*").alias("copies")), "originals")
-    keys = (sketches.join(originals.select(F.col("original").alias("id")), "id").select("id", "n_words", F.posexplode("keys").alias("n", "key"))
+    keys = (sketches.join(originals.select(F.col("original").alias("id")), "id").dropDuplicates(["id"]).select("id", "n_words", F.posexplode("keys").alias("n", "key"))
             .select("id", "n_words", F.xxhash64("n", "key").alias("key")))
-    first = keys.groupBy("key").agg(F.min(F.struct("id", "n_words")).alias("first"), F.count("*").alias("texts")).where("texts > 1")
+    same = Window.partitionBy("key")
+    shared = store(keys.withColumns({"first": F.min(F.struct("id", "n_words")).over(same), "texts": F.count("*").over(same)}).where("texts > 1"), "shared_keys")
     close = F.least("n_words", "first.n_words") >= SIMILARITY * F.greatest("n_words", "first.n_words")
-    pairs = store(keys.join(first, "key").where(F.col("id") != F.col("first.id")).where(close)
+    pairs = store(shared.where(F.col("id") != F.col("first.id")).where(close)
                   .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = store(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(named.hint("shuffle_hash"), "id").dropDuplicates(["id"]), "texts")
-    links = confirm(pairs, texts)
+    links = aligned_pairs(pairs)
+    more = store(remaining_pairs(shared, sketches, components(links)).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    linked = components(links.union(aligned_pairs(more)))
     copies = sketches.select("id", "words").join(originals.where("copies > 1"), "words").select("id", "original")
-    linked = components(links)
     whole = copies.join(linked.withColumnRenamed("id", "original"), "original", "left").select("id", F.coalesce("class", "original").alias("class"))
     return whole.union(linked.join(copies, "id", "left_anti").select("id", "class")).distinct()
 

@@ -84,6 +84,18 @@ def test_keys_find_pairs_up_to_the_accepted_edits(replaced, recall):
     assert (x == y).any(axis=1).mean() >= recall
 
 
+def test_a_common_passage_hides_no_copies(spark):
+    r = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    passage, rows = r.choices(vocabulary, k=70), []
+    for i in range(40):
+        own = r.choices(vocabulary, k=30)
+        copy = [r.choice(vocabulary) if k % 2 else word for k, word in enumerate(own)]
+        rows += [(i, " ".join(passage + own)), (100 + i, " ".join(passage + copy))]
+    got = {x["id"]: x["class"] for x in near_copies.classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i + more: i for i in range(40) for more in (0, 100)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(139, 7), (200, 201), (201, 200), (300, 300)]
     got = {x["id"]: x["class"] for x in near_copies.components(spark.createDataFrame(links, "a long, b long")).collect()}
