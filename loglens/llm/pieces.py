@@ -65,7 +65,7 @@ class PieceTable:
     def encode(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each list of pieces, and the ids of all lists in a row."""
         words = lists.flatten().dictionary_encode()
-        rows = self.rows(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
+        rows = self.rows(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[rows]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         cuts = lists.offsets.to_numpy() - lists.offsets[0].as_py()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +26,9 @@ from loglens.session import run_dir
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
+#: Bytes of text that go into one file.
+FILE_BYTES = 64 << 20
+
 #: Words whose normal form is their lower-case form.
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
@@ -39,23 +43,29 @@ class WordBpe:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = dict(enumerate(byte_letters()))
-        self.table = PieceTable(self.encode_pieces)
+        self.table = PieceTable(self.encode_pieces, limit=1_000_000)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each piece and the ids of all; the library does every piece that is no plain word."""
         plain, merge = PLAIN_WORD.fullmatch, self.tokenizer.model.tokenize
-        found = [[t.id for t in merge(p.lower().encode().decode("latin-1").translate(self.letters))] if plain(p) else None
-                 for p in pieces]
+
+        def ids_of(piece: str) -> list[int] | None:
+            if piece.isascii() and piece.isalpha():  # the bytes of these letters stand for themselves
+                return [t.id for t in merge(piece.lower())]
+            return [t.id for t in merge(piece.lower().encode().decode("latin-1").translate(self.letters))] if plain(piece) else None
+        found = list(map(ids_of, pieces))
         rest = [i for i, ids in enumerate(found) if ids is None]
         for i, e in zip(rest, self.tokenizer.encode_batch([pieces[i] for i in rest], add_special_tokens=False)):
             found[i] = e.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return lengths, np.fromiter((t for ids in found for t in ids), np.int32, int(lengths.sum()))
+        return lengths, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum()))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text (null: none), and the ids of all texts in a row."""
-        spaced = pc.replace_substring(string_column(column), "\n", " ")
-        cut = pc.replace_substring_regex(spaced, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,]) ", r"\1 \2 ")
+        column = string_column(column)
+        # capitals count as small letters, but not in a text that may name a special token
+        spaced = pc.replace_substring(pc.if_else(pc.match_substring(column, "<|"), column, pc.ascii_lower(column)), "\n", " ")
+        cut = pc.replace_substring_regex(spaced, r"([A-Za-zÀ-ÖØ-öø-ÿ])([!#$%&)*,.:;?]+) ", r"\1 \2 ")
         return self.table.encode(pc.split_pattern(cut, " "))
 
 
@@ -71,11 +81,11 @@ def load(path: str | None = None) -> WordBpe:
 
 def write(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = None, files: int | None = None,
           stripe_mb: int = 64) -> None:
-    """Write ``doc_id`` and ``token_ids`` of all documents as ORC files in ascending order of ``doc_id``.
+    """Write ``doc_id``, ``n_tokens`` and ``token_ids`` of all documents as ORC files in ascending order of ``doc_id``.
 
     Every document ends with ``end_id``; null texts hold nothing else.  Documents
     without an id come first.  Texts, not ids, are dealt out by range, so each text
-    is tokenized once.
+    is tokenized once.  Without ``files``, their number follows the bytes of all texts.
     """
     def make():
         words = load(tokenizer)
@@ -85,15 +95,15 @@ def write(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = N
             ends = np.cumsum(lengths)
             offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
             return pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
+                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(lengths + 1, pa.int64()),
                 "token_ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.insert(ids, ends, end_id), pa.int32())),
             })
         return step
     docs = docs.select("doc_id", "text")
-    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = files or 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES
     ordered = docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    (map_slices(ordered, make, f"doc_id {id_type}, token_ids array<int>").write
+    (map_slices(ordered, make, f"doc_id {id_type}, n_tokens long, token_ids array<int>").write
         .option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000")
         .option("orc.stripe.size", str(stripe_mb << 20)).orc(path))
 
@@ -122,7 +132,7 @@ def summarize(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     docs = docs.withColumn("in_file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
     # Spark names part files by their number, which follows the ranges of ids
-    files = tokens.groupBy("file").agg(F.sum(F.size("token_ids")).alias("ids"))
+    files = spark.read.orc(path).select("n_tokens", F.col("_metadata.file_name").alias("file")).groupBy("file").agg(F.sum("n_tokens").alias("ids"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
     return docs.join(files, "file").select(
