@@ -27,7 +27,7 @@ from loglens.session import run_dir
 DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Bytes of text that go into one file.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
 
 #: Words whose normal form is their lower-case form.
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -43,7 +43,7 @@ class WordBpe:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = dict(enumerate(byte_letters()))
-        self.table = PieceTable(self.encode_pieces, limit=1_000_000)
+        self.table = PieceTable(self.encode_pieces)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each piece and the ids of all; the library does every piece that is no plain word."""
@@ -80,7 +80,7 @@ def load(path: str | None = None) -> WordBpe:
 
 
 def write(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = None, files: int | None = None,
-          stripe_mb: int = 64) -> None:
+          stripe_mb: int = 32) -> None:
     """Write ``doc_id``, ``n_tokens`` and ``token_ids`` of all documents as ORC files in ascending order of ``doc_id``.
 
     Every document ends with ``end_id``; null texts hold nothing else.  Documents
@@ -103,7 +103,7 @@ def write(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = N
     files = files or 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES
     ordered = docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    (map_slices(ordered, make, f"doc_id {id_type}, n_tokens long, token_ids array<int>").write
+    (map_slices(ordered, make, f"doc_id {id_type}, n_tokens long, token_ids array<int>", slice_bytes=4 << 20).write
         .option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000")
         .option("orc.stripe.size", str(stripe_mb << 20)).orc(path))
 
