@@ -20,6 +20,11 @@ def hashed_rows(rows: DataFrame) -> DataFrame:
         ts_text.alias("timestamp"), src.alias("source"), msg.alias("message"))
 
 
+def day_of(ts_text: str) -> "F.Column":
+    """The part of the store that a row belongs to: the day in its timestamp text, 'NaT' for unknown times."""
+    return F.substring(ts_text, 1, 10)
+
+
 def new_store_rows(rows: DataFrame, store: DataFrame) -> DataFrame:
     """One row per content hash not yet in the store (anti-join on log_hash)."""
     fresh = hashed_rows(rows).dropDuplicates(["log_hash"])

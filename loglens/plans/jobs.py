@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,12 +45,16 @@ def batch_log_analysis(spark: SparkSession, base: str, out: str | None = None) -
         F.col("count").desc(), F.col("category"))
 
 
+DATED_LOG_SCHEMA = T.StructType([*TB.STORED_LOG_SCHEMA, T.StructField("day", T.StringType())])
+
+
 class LogStore:
-    """Hash-keyed log store: a base table plus appended batches under ``root``.
+    """Hash-keyed log store under ``root``, in versions that replace each other in one step.
 
-    ``logs()`` is the base table and every appended batch; ``ingest`` appends
-    only rows whose content hash is not stored yet, and extracts custom
-    metric values and RUM events from those new rows only.
+    A version starts with the rows that retention kept, the first one with
+    ``base_table``, and grows by one folder for every batch, split by the day in the rows'
+    timestamp text.  The hash covers that text, so a batch can only repeat rows of its own
+    days and reads no others.  Metric values and RUM events are extracted from new rows only.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_table: DataFrame | None = None):
@@ -59,26 +62,29 @@ class LogStore:
         self.root = root.rstrip("/")
         self.base_table = base_table
 
-    def _appended(self, but: str | None) -> DataFrame | None:
-        """Rows of all appended batches except ``but``; None if the store has no batch yet."""
-        try:
-            rows = self.spark.read.schema(T.StructType([*TB.STORED_LOG_SCHEMA, T.StructField("batch", T.StringType())])).parquet(
-                f"{self.root}/logs")
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        return rows.where(F.col("batch") != but) if but else rows
-
-    def logs(self, but: str | None = None) -> DataFrame:
-        """All stored rows, or those that were stored without the batch ``but``."""
-        parts = [p for p in (self.base_table, self._appended(but)) if p is not None]
-        if not parts:
-            return self.spark.createDataFrame([], TB.STORED_LOG_SCHEMA)
-        out = parts[0].select(*ST.STORE_COLUMNS)
-        for p in parts[1:]:
-            out = out.unionByName(p.select(*ST.STORE_COLUMNS))
-        return out
+    @property
+    def version(self) -> int:
+        """The newest version whose first rows are completely written; 0 starts with the base table."""
+        return max((n for n in TB.numbered(self.spark, self.root, "version") if TB.written(self.spark, f"{self.root}/version={n}/start")), default=0)
+
+    def appended(self, but: str | None = None) -> DataFrame:
+        """Rows of all batches of this version except ``but``, with their day."""
+        path = f"{self.root}/version={self.version}/logs"
+        if not TB.numbered(self.spark, path, "batch", number=str):
+            return self.spark.createDataFrame([], DATED_LOG_SCHEMA)
+        rows = self.spark.read.schema(T.StructType([*DATED_LOG_SCHEMA, T.StructField("batch", T.StringType())])).parquet(path)
+        return (rows.where(F.col("batch") != but) if but else rows).select(*DATED_LOG_SCHEMA.names)
+
+    def logs(self, but: str | None = None, days: list[str] | None = None) -> DataFrame:
+        """All stored rows, or those that were stored without the batch ``but``, or those of some days."""
+        version = self.version
+        start = self.base_table if not version else self.spark.read.schema(TB.STORED_LOG_SCHEMA).parquet(f"{self.root}/version={version}/start")
+        rows = self.appended(but)
+        if start is not None:
+            rows = rows.unionByName(start.select(*ST.STORE_COLUMNS, ST.day_of("timestamp").alias("day")))
+        if days is not None:
+            rows = rows.where(F.col("day").isin(days))
+        return rows.select(*ST.STORE_COLUMNS)
 
     def ingest(self, rows: DataFrame, definitions: list[dict] | None = None, batch: str | None = None) -> DataFrame:
         """Append the rows that are not stored yet and return them.
@@ -88,16 +94,28 @@ class LogStore:
         as known.
         """
         batch = batch or uuid.uuid4().hex
-        new = ST.new_store_rows(rows, self.logs(but=batch))
-        path = f"{self.root}/logs/batch={batch}"
-        new.select(*ST.STORE_COLUMNS).write.mode("overwrite").parquet(path)
-        written = self.spark.read.schema(TB.STORED_LOG_SCHEMA).parquet(path)
+        days = [r[0] for r in ST.hashed_rows(rows).select(ST.day_of("timestamp")).distinct().toLocalIterator()]
+        new = ST.new_store_rows(rows, self.logs(batch, days)).withColumn("day", ST.day_of("timestamp"))
+        path = f"{self.root}/version={self.version}/logs/batch={batch}"
+        new.select(*DATED_LOG_SCHEMA.names).hint("rebalance", "day").write.partitionBy("day").mode("overwrite").parquet(path)
+        written = self.spark.read.schema(DATED_LOG_SCHEMA).parquet(path).select(*ST.STORE_COLUMNS)
         if definitions is not None:
             self.metrics_of(written, definitions).write.mode("overwrite").parquet(
                 f"{self.root}/metric_values/batch={batch}")
             self.rum_of(written).write.mode("overwrite").parquet(f"{self.root}/rum_events/batch={batch}")
         return written
 
+    def retain(self, retention_days: int = 30, max_rows: int = 100_000, keep_rows: int = 50_000) -> DataFrame:
+        """Replace the store by the rows that retention keeps, and return them.
+
+        The new version counts once it is completely written; until then, and after a
+        stop midway, readers see the old one.
+        """
+        following = self.version + 1
+        kept = ST.retention(self.logs(), retention_days, max_rows, keep_rows)
+        kept.write.mode("overwrite").parquet(f"{self.root}/version={following}/start")
+        return self.logs()
+
     @staticmethod
     def metrics_of(new_rows: DataFrame, definitions: list[dict]) -> DataFrame:
         rows = new_rows.withColumn("timestamp_ts", X.parse_ts_text("timestamp"))
@@ -148,12 +166,10 @@ def last_15_min_snapshot(spark: SparkSession, base: str, minutes: int = 15, out:
 
 
 def store_retention(spark: SparkSession, base: str, retention_days: int = 30, max_rows: int = 100_000,
-                    keep_rows: int = 50_000, out: str | None = None) -> DataFrame:
-    """Retention applied to the store; the kept rows become the new store version."""
-    out = out or run_dir(spark, "store_retention")
-    kept = ST.retention(TB.table(spark, base, "stored_logs"), retention_days, max_rows, keep_rows)
-    kept.write.mode("overwrite").parquet(out)
-    return spark.read.schema(TB.STORED_LOG_SCHEMA).parquet(out)
+                    keep_rows: int = 50_000, root: str | None = None) -> DataFrame:
+    """Retention applied to the log store: what it keeps is what the store holds from then on."""
+    store = LogStore(spark, root or run_dir(spark, "store"), TB.table(spark, base, "stored_logs"))
+    return store.retain(retention_days, max_rows, keep_rows)
 
 
 def store_sections_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

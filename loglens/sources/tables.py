@@ -6,6 +6,8 @@ and projections written later reach the Parquet scan through Catalyst.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +62,38 @@ def table(spark: SparkSession, base: str, name: str, schema: T.StructType | None
     return reader.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """The files of one table under ``base`` read as a stream, oldest first.
+
+    The table is one file or a folder of part files.  ``files_per_trigger`` bounds a
+    micro-batch; without it, a batch takes all files that have arrived.
+    """
+    prepare(spark)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+
+
+def numbered(spark: SparkSession, path: str, name: str, number: Callable = int) -> list:
+    """What follows ``name=`` in the names of the subfolders of ``path``; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return [number(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}=")]
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has completely written its output to ``path``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def log_rows(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "log_rows", LOG_ROW_SCHEMA)
 

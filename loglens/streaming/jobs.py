@@ -44,24 +44,6 @@ TSDB_SCHEMA = T.StructType([T.StructField("point_time", T.TimestampType()),
                             T.StructField("int_value", T.LongType())])
 
 
-def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """The files of one table under ``base`` read as a stream, oldest first.
-
-    The table is one file or a folder of part files.  ``files_per_trigger`` bounds a
-    micro-batch; without it, a batch takes all files that have arrived.
-    """
-    TB.prepare(spark)
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path) and files.getFileStatus(path).isDirectory():
-        return reader.parquet(path.toString())
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
-
-
 def run(writer, trigger: dict | None = None, log_path: str | None = None):
     """Start the query, wait until the available input is processed, record progress."""
     trig = trigger or {"availableNow": True}
@@ -100,7 +82,7 @@ def latest_by_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def stream_log_rows(spark: SparkSession, base: str) -> DataFrame:
-    return (table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
+    return (TB.table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
             .filter(F.col("timestamp").isNotNull())
             .withWatermark("timestamp", WATERMARK)
             .dropDuplicatesWithinWatermark(["message_id"]))
@@ -119,7 +101,7 @@ def stream_volume(spark: SparkSession, base: str, root: str | None = None, trigg
 
 
 def stream_requests(spark: SparkSession, base: str) -> DataFrame:
-    lines = table_stream(spark, base, "access_lines", ACCESS_SCHEMA)
+    lines = TB.table_stream(spark, base, "access_lines", ACCESS_SCHEMA)
     return XT.request_lines(lines).withWatermark("logged_at", WATERMARK)
 
 
@@ -204,7 +186,7 @@ def _ingest_stream(spark, base, root, trigger, with_metrics: bool):
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         store.ingest(batch, defs, batch=f"{batch_id:09d}")
 
-    rows = table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
+    rows = TB.table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
     run(rows.writeStream.queryName("store_ingest").option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(ingest_batch), trigger, f"{root}/progress")
     return store
@@ -213,9 +195,8 @@ def _ingest_stream(spark, base, root, trigger, with_metrics: bool):
 def stream_ingest_dedup(spark, base, root=None, trigger=None):
     """Streaming ingestion: each micro-batch appends rows whose hash is stored nowhere yet."""
     root = root or run_dir(spark, "stream_ingest")
-    _ingest_stream(spark, base, root, trigger, with_metrics=False)
-    return spark.read.schema(TB.STORED_LOG_SCHEMA).parquet(f"{root}/store/logs").select(
-        "log_hash", "timestamp", "source", "message")
+    store = _ingest_stream(spark, base, root, trigger, with_metrics=False)
+    return store.appended().select("log_hash", "timestamp", "source", "message")
 
 
 def stream_metrics_on_ingest(spark, base, root=None, trigger=None):
@@ -262,7 +243,7 @@ def stream_alert_sink(spark, base, root=None, trigger=None, cooldown_s: int = 36
 
     def alert_batch(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        prev = [b for b in _batches(sp, f"{root}/state") if b < batch_id]
+        prev = [b for b in TB.numbered(sp, f"{root}/state", "batch_id") if b < batch_id]
         state = (sp.read.schema(state_schema).parquet(f"{root}/state/batch_id={max(prev)}") if prev
                  else sp.createDataFrame([], state_schema))
         errors = E.enrich(batch, rules).filter(
@@ -296,24 +277,10 @@ def stream_alert_sink(spark, base, root=None, trigger=None, cooldown_s: int = 36
         return spark.createDataFrame([], ALERT_SCHEMA)
 
 
-def _batches(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return out
-
-
 def collector_to_points(spark, base, root=None, trigger=None):
     """Collector lines parsed as they arrive and written as points partitioned by date and level."""
     root = root or run_dir(spark, "collector_points")
-    lines = table_stream(spark, base, "collector_lines", COLLECTOR_SCHEMA)
+    lines = TB.table_stream(spark, base, "collector_lines", COLLECTOR_SCHEMA)
     points = XT.collector_points(lines).withColumn("date", F.to_date("event_time"))
     cols = ["file_path", "line_no", "event_time", "level", "source", "trace_id", "message", "duration_ms"]
     run(points.select(*cols, "date").writeStream.outputMode("append").format("parquet")
@@ -332,7 +299,7 @@ def stream_live_filter(spark, base, root=None, trigger=None, levels=("ERROR", "W
     refreshes every five seconds; the view filter runs on its latest state.
     """
     root = root or run_dir(spark, "live_filter")
-    pts = table_stream(spark, base, "tsdb_points", TSDB_SCHEMA).filter(F.col("measurement") == "log_entry")
+    pts = TB.table_stream(spark, base, "tsdb_points", TSDB_SCHEMA).filter(F.col("measurement") == "log_entry")
     keys = ["point_time", "level", "source", "trace_id"]
     pivot = pts.groupBy(*keys).agg(
         F.first(F.when(F.col("field") == "message", F.col("str_value")), ignorenulls=True).alias("message"),
@@ -348,52 +315,6 @@ def stream_live_filter(spark, base, root=None, trigger=None, levels=("ERROR", "W
             .select(*keys, "message", "duration").orderBy(F.col("point_time").desc()))
 
 
-
-
-WATCHDOG_SCHEMA = ("opened_at timestamp, resolved_at timestamp, rows long, alert_message_id string, "
-                   "alert_source string, alert_body string")
-
-
-def watchdog_alerts(spark, base, root=None, trigger=None, gap_s: int = 600):
-    """Watchdog over the log stream: incidents of critical rows, alert body of the newest row.
-
-    Rows that mention an error word are selected first (a cheap superset),
-    then confirmed by the derived level.  Critical rows of all sources form
-    incidents (session windows with a 600 s gap); an incident resolves 600 s
-    after its last row.  The session state lives in the checkpoint, and every
-    micro-batch rewrites the alerts table with the current incidents, so the
-    table always holds open and resolved incidents and a restart continues.
-    """
-    root = root or run_dir(spark, "watchdog")
-    rules = TB.load_category_rules(spark, base)
-    rows = stream_log_rows(spark, base)
-    # Cheap first pass; every row whose derived level is critical contains one of these words.
-    suspicious = F.coalesce(F.col("message").rlike(P.CRITICAL_TEXT), F.lit(False))
-    critical = E.enrich(rows.filter(suspicious), rules).filter(F.col("log_level").isin(P.CRITICAL_LEVELS))
-    with_body = critical.withColumn("_body", E.format_alert_body(critical))
-    latest = F.max_by(F.struct("message_id", "source", "_body"), F.struct("timestamp", "message_id"))
-    # one incident line for all sources; session windows need a grouping key
-    scope = F.when(F.col("timestamp").isNotNull(), F.lit("all")).alias("_scope")
-    incidents = (with_body.groupBy(scope, F.session_window("timestamp", f"{gap_s} seconds").alias("w"))
-                 .agg(F.count(F.lit(1)).alias("rows"), latest.alias("_latest"))
-                 .select(F.col("w.start").alias("opened_at"), F.col("w.end").alias("resolved_at"), "rows",
-                         F.col("_latest.message_id").alias("alert_message_id"),
-                         F.col("_latest.source").alias("alert_source"),
-                         F.col("_latest._body").alias("alert_body")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/alerts/batch_id={batch_id}")
-
-    run(incidents.writeStream.outputMode("complete").queryName("watchdog")
-        .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write_batch), trigger,
-        f"{root}/progress")
-    last = max(_batches(spark, f"{root}/alerts"), default=None)
-    if last is None:
-        return spark.createDataFrame([], WATCHDOG_SCHEMA).drop("alert_body")
-    return spark.read.schema(WATCHDOG_SCHEMA).parquet(f"{root}/alerts/batch_id={last}").select(
-        "opened_at", "resolved_at", "rows", "alert_message_id", "alert_source")
-
-
 HEALTH_SCHEMA = "kind string, event string, event_time timestamp, value double, message_id string"
 
 
@@ -415,7 +336,7 @@ def infra_health_alerts(spark, base, root=None, trigger=None, limit: float = 90.
 
     def health_batch(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        prev = [b for b in _batches(sp, f"{root}/state") if b < batch_id]
+        prev = [b for b in TB.numbered(sp, f"{root}/state", "batch_id") if b < batch_id]
         state = (sp.read.schema(state_schema).parquet(f"{root}/state/batch_id={max(prev)}") if prev
                  else sp.createDataFrame([], state_schema))
         samples = SS.metric_samples(batch).select("kind", F.unix_micros("timestamp").alias("_t"), "message_id",
@@ -430,12 +351,12 @@ def infra_health_alerts(spark, base, root=None, trigger=None, limit: float = 90.
             f"{root}/state/batch_id={batch_id}")
         walked.unpersist()
 
-    rows = (table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
+    rows = (TB.table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA)
             .filter(F.col("timestamp").isNotNull())
             .withWatermark("timestamp", WATERMARK).dropDuplicatesWithinWatermark(["message_id"]))
     run(rows.writeStream.queryName("infra_health").option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(health_batch), trigger, f"{root}/progress")
-    if not _batches(spark, f"{root}/events"):
+    if not TB.numbered(spark, f"{root}/events", "batch_id"):
         return spark.createDataFrame([], HEALTH_SCHEMA)
     return spark.read.schema(HEALTH_SCHEMA).parquet(f"{root}/events").select(
         "kind", "event", "event_time", "value", "message_id")

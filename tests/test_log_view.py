@@ -35,6 +35,35 @@ def test_view_follows_new_files(spark, sf01, tmp_path):
     assert log_view.refresh(spark, str(tmp_path)).count() == rows.select("message_id").distinct().count()
 
 
+def test_a_later_application_adds_only_new_files(spark, sf01, tmp_path):
+    rows = spark.read.parquet(f"{sf01}/log_rows.parquet")
+    base, ids = str(tmp_path), lambda df: sorted(r[0] for r in df.select("message_id").collect())
+    days = [rows.where(f"day(received_at) % 3 = {d}") for d in range(3)]
+    days[0].coalesce(1).write.parquet(f"{base}/log_rows.parquet")
+    first = log_view.stored(spark, base)
+    files = set(first.inputFiles())
+    log_view._current.clear()  # what a new application starts with
+    again = log_view.stored(spark, base)
+    assert set(again.inputFiles()) == files and ids(again) == ids(days[0].distinct())
+    # a new file that repeats rows of an old one
+    days[1].union(days[0].limit(100)).coalesce(1).write.mode("append").parquet(f"{base}/log_rows.parquet")
+    more = log_view.stored(spark, base)
+    assert files < set(more.inputFiles()) and ids(more) == ids(days[0].union(days[1]).distinct())
+    # files that are gone: the view starts anew
+    days[2].write.mode("overwrite").parquet(f"{base}/log_rows.parquet")
+    assert ids(log_view.stored(spark, base)) == ids(days[2].distinct())
+
+
+def test_a_batch_that_stopped_midway_comes_again(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(f"{sf01}/log_rows.parquet").withColumn("file", F.lit("a"))
+    parts, root = rows.randomSplit([0.5, 0.5], seed=1), str(tmp_path)
+    for number, part in [(0, parts[0]), (0, parts[0]), (1, parts[1]), (1, parts[1])]:
+        log_view.add_rows(part, number, root)
+    assert log_view.read_rows(spark, root).count() == rows.select("message_id").distinct().count()
+    assert log_view.arrivals(spark, root).agg(F.sum("rows"), F.sum("added")).first() == (rows.count(), rows.select("message_id").distinct().count())
+
+
 def test_alert_table(spark, base):
     got = C.alert_table_row(spark, base).toPandas().set_index("message_id").body
     e = enriched_pd(base)

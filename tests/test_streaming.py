@@ -6,6 +6,7 @@ from helpers import assert_frames_match
 from loglens.plans import catalog as C
 from loglens.plans import jobs
 from loglens.streaming import jobs as S
+from loglens.streaming import watchdog
 
 
 def test_stream_volume_matches_batch_and_restarts(spark, sf01, tmp_path):
@@ -74,10 +75,10 @@ def test_collector_points(spark, sf01, tmp_path):
 
 def test_stream_watchdog_matches_batch_and_restarts(spark, base, tmp_path):
     root = str(tmp_path / "w")
-    got = S.watchdog_alerts(spark, base, root).toPandas()
+    got = watchdog.watchdog_alerts(spark, base, root).toPandas()
     batch = C.watchdog_alerts(spark, base).toPandas()
     assert_frames_match(batch, got, "opened_at", ["resolved_at", "rows", "alert_message_id", "alert_source"])
-    again = S.watchdog_alerts(spark, base, root).toPandas()
+    again = watchdog.watchdog_alerts(spark, base, root).toPandas()
     assert_frames_match(got, again, "opened_at", ["resolved_at", "rows", "alert_message_id", "alert_source"])
 
 
