@@ -88,9 +88,11 @@ ALERT_FIELDS = ["command", "container_id", "container_name", "created", "gl2_pro
 def alert_value(df: DataFrame, name: str) -> "F.Column":
     c = F.col(name)
     dtype = dict(df.dtypes).get(name, "string")
-    if dtype in ("double", "float"):
-        c = F.when(~F.isnan(c), c)
     text = strip_blanks(c.cast("string"))
+    if dtype in ("double", "float"):
+        # very large and small numbers come as 1.5E-4: written out, without the zeros that fill a decimal up
+        plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+        text = F.when(F.isnan(c), None).when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
     return F.coalesce(F.nullif(text, F.lit("")), F.lit("N/A"))
 
 
@@ -123,7 +125,7 @@ GELF_EXTRA_EXCLUDED = {"source", "message", "timestamp", "level"}
 
 
 def gelf_payload(df: DataFrame) -> "F.Column":
-    """GELF 1.1 JSON object; NULL (and NaN) fields are left out."""
+    """GELF 1.1 JSON object; NULL, NaN and infinite fields are left out."""
     fields = [
         F.lit("1.1").alias("version"),
         F.coalesce("source", F.lit("Unknown")).alias("host"),
@@ -136,7 +138,7 @@ def gelf_payload(df: DataFrame) -> "F.Column":
             continue
         c = F.col(name)
         if dtype in ("double", "float"):
-            c = F.when(~F.isnan(c), c)
+            c = F.when(F.abs(c) < float("inf"), c)
         elif dtype.startswith("timestamp"):
             c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         fields.append(c.alias(f"_{name}"))

@@ -31,9 +31,6 @@ WATERMARK = "10 minutes"
 ACCESS_SCHEMA = T.StructType([T.StructField("logged_at", T.TimestampType()),
                               T.StructField("instance", T.StringType()),
                               T.StructField("line", T.StringType())])
-COLLECTOR_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
-                                 T.StructField("line_no", T.LongType()),
-                                 T.StructField("line", T.StringType())])
 TSDB_SCHEMA = T.StructType([T.StructField("point_time", T.TimestampType()),
                             T.StructField("measurement", T.StringType()),
                             T.StructField("level", T.StringType()),
@@ -277,44 +274,6 @@ def stream_alert_sink(spark, base, root=None, trigger=None, cooldown_s: int = 36
         return spark.createDataFrame([], ALERT_SCHEMA)
 
 
-def collector_to_points(spark, base, root=None, trigger=None):
-    """Collector lines parsed as they arrive and written as points partitioned by date and level."""
-    root = root or run_dir(spark, "collector_points")
-    lines = TB.table_stream(spark, base, "collector_lines", COLLECTOR_SCHEMA)
-    points = XT.collector_points(lines).withColumn("date", F.to_date("event_time"))
-    cols = ["file_path", "line_no", "event_time", "level", "source", "trace_id", "message", "duration_ms"]
-    run(points.select(*cols, "date").writeStream.outputMode("append").format("parquet")
-        .partitionBy("date", "level").option("path", f"{root}/points")
-        .option("checkpointLocation", f"{root}/checkpoint"), trigger, f"{root}/progress")
-    schema = ("file_path string, line_no long, event_time timestamp, source string, trace_id string, "
-              "message string, duration_ms long, date date, level string")
-    return spark.read.schema(schema).parquet(f"{root}/points").select(*cols)
-
-
-def stream_live_filter(spark, base, root=None, trigger=None, levels=("ERROR", "WARNING"),
-                       pattern: str = "(?i)timeout|fail", minutes: int = 5):
-    """Live view: points pivoted per key as they stream in; the view keeps the newest minutes.
-
-    Deployed with ``trigger={"processingTime": "5 seconds"}`` the pivot table
-    refreshes every five seconds; the view filter runs on its latest state.
-    """
-    root = root or run_dir(spark, "live_filter")
-    pts = TB.table_stream(spark, base, "tsdb_points", TSDB_SCHEMA).filter(F.col("measurement") == "log_entry")
-    keys = ["point_time", "level", "source", "trace_id"]
-    pivot = pts.groupBy(*keys).agg(
-        F.first(F.when(F.col("field") == "message", F.col("str_value")), ignorenulls=True).alias("message"),
-        F.first(F.when(F.col("field") == "duration", F.col("int_value")), ignorenulls=True).alias("duration"))
-    run(upsert_writer(pivot, f"{root}/pivot", f"{root}/checkpoint", "live_filter"), trigger, f"{root}/progress")
-    latest = spark.read.parquet(f"{root}/pivot")
-    rows = latest.groupBy(*[F.col(k) for k in keys]).agg(
-        F.max_by(F.struct("message", "duration"), "_batch").alias("_r")).select(*keys, "_r.*")
-    newest = rows.agg(F.max("point_time").alias("_T"))
-    return (rows.crossJoin(F.broadcast(newest))
-            .filter(F.col("level").isin(list(levels)) & F.coalesce(F.col("message").rlike(pattern), F.lit(False))
-                    & (F.col("point_time") >= F.col("_T") - F.make_interval(mins=F.lit(minutes))))
-            .select(*keys, "message", "duration").orderBy(F.col("point_time").desc()))
-
-
 HEALTH_SCHEMA = "kind string, event string, event_time timestamp, value double, message_id string"
 
 

@@ -54,25 +54,6 @@ def test_stream_alert_sink_matches_cooldown(spark, sf01, tmp_path):
     assert (got.title == "Watchdog: " + got.source).all()
 
 
-def test_collector_points(spark, sf01, tmp_path):
-    import re
-    got = S.collector_to_points(spark, sf01, str(tmp_path / "c")).toPandas()
-    lines = pd.read_parquet(f"{sf01}/collector_lines.parquet")
-    pat = re.compile(r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - (\w+) - \[([\w-]+)\] - "
-                     r"(?:\[trace:([\w-]+)\] - )?(.*?)(?: - duration=(\d+)ms)?$")
-    rows = []
-    for f, n, line in zip(lines.file_path, lines.line_no, lines.line):
-        t = line.strip()
-        m = pat.search(t)
-        if m:
-            rows.append((f, n, m.group(2), m.group(3), m.group(4), m.group(5),
-                         None if m.group(6) is None else int(m.group(6))))
-        else:
-            rows.append((f, n, "unknown", "unknown", None, t, None))
-    exp = pd.DataFrame(rows, columns=["file_path", "line_no", "level", "source", "trace_id", "message", "duration_ms"])
-    assert_frames_match(exp, got, ["file_path", "line_no"], ["level", "source", "trace_id", "message", "duration_ms"])
-
-
 def test_stream_watchdog_matches_batch_and_restarts(spark, base, tmp_path):
     root = str(tmp_path / "w")
     got = watchdog.watchdog_alerts(spark, base, root).toPandas()
