@@ -6,7 +6,8 @@ in the order in which they stand in the text; runs that repeat are told apart by
 their occurrence.  Texts that share a key are compared with the first text that has it, and
 an alignment of their words within a band decides.  Linked texts form classes.  Texts
 of different classes that share a key are then compared with each other, unless counts of
-their words already tell that too many differ.
+their words already tell that too many differ.  The two texts of each pair of classes whose
+counts are nearest go first, as one link joins whole classes.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ KEYS = 170
 #: Bins in which the words of a text are counted, and texts of one key that are compared at once.
 BINS = 256
 BLOCK = 2000
-#: Edits up to which alignment follows diagonals; beyond, it fills the band row by row.
+#: Words above which a text is first compared by shared pairs of words, and by up to ``FEW_EDITS`` edits.
+LONG_TEXT = 1500
 FEW_EDITS = 40
 LAST = np.uint64(2**64 - 1)
 #: Low bits of a hash that hold the place of its run.
@@ -112,7 +114,9 @@ def similar(a: list, b: list, least: float = SIMILARITY) -> bool:
     common = np.minimum(np.bincount(x, minlength=len(distinct)), np.bincount(y, minlength=len(distinct))).sum()
     if len(y) - common > limit:
         return False
-    return anchored_edits(x, y, limit) <= limit or aligned(x, y, min(limit, FEW_EDITS)) or limit > FEW_EDITS and aligned_by_rows(x, y, limit)
+    if len(y) > LONG_TEXT and (anchored_edits(x, y, limit) <= limit or aligned(x, y, min(limit, FEW_EDITS))):
+        return True
+    return aligned_by_bits(x, y, limit)
 
 
 def anchored_edits(x: np.ndarray, y: np.ndarray, limit: int) -> int:
@@ -167,21 +171,31 @@ def aligned(x: np.ndarray, y: np.ndarray, limit: int) -> bool:
     return False
 
 
-def aligned_by_rows(x: np.ndarray, y: np.ndarray, limit: int) -> bool:
-    """As ``aligned``, filling the band of ``limit`` cells around the diagonal one word of ``x`` at a time."""
-    width = np.arange(2 * limit + 1)
-    padded = np.concatenate([np.full(limit + 1, -1), y, np.full(limit + len(x) + 1, -1)])
-    far = limit + 1
-    cost = np.where(width >= limit, width - limit, far)
-    for i in range(1, len(x) + 1):
-        place = i - limit + width  # words of y that each cell has used
-        change = cost + (padded[i:i + len(width)] != x[i - 1])
-        cost = np.minimum(change, np.append(cost[1:], far) + 1)
-        cost = np.where(place < 0, far, np.where(place == 0, i, cost))
-        cost = np.minimum.accumulate(cost - width) + width
-        if cost.min() > limit:
+def aligned_by_bits(x: np.ndarray, y: np.ndarray, limit: int) -> bool:
+    """As ``aligned``, one word of ``y`` at a time for all places of ``x``.
+
+    Costs of neighbouring cells differ by at most one, so two whole numbers hold a
+    column: a bit for every step up, and one for every step down.  Only words at most
+    ``limit`` places apart count as equal, as no better path leaves that band.
+    """
+    if not len(x):
+        return len(y) <= limit
+    places: dict[int, int] = {}
+    for i, word in enumerate(x.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every, end, band = (1 << len(x)) - 1, 1 << len(x) - 1, (1 << 2 * limit + 1) - 1
+    up, down, cost = every, 0, len(x)
+    for j, word in enumerate(y.tolist()):
+        same = places.get(word, 0) & (band << j - limit if j > limit else band >> limit - j)
+        vertical = same | down
+        level = (((same & up) + up) ^ up) | same
+        right, left = down | ~(level | up) & every, up & level
+        cost += (right & end > 0) - (left & end > 0)
+        if cost - (len(y) - j - 1) > limit:  # each further word saves one at most
             return False
-    return bool(cost[len(y) - len(x) + limit] <= limit)
+        right, left = right << 1 | 1, left << 1
+        up, down = (left | ~(vertical | right)) & every, right & vertical
+    return cost <= limit
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -209,7 +223,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def sketch(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Rows (id, words, n_words, counts, keys): a digest of the words of each text that has some, their counts by bins, and its keys."""
+    """Rows (id, words, n_words, counts, keys): a digest of the words of each text, their counts by bins, and its keys; without words it has none."""
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             t = Texts(batch.column(text))
@@ -217,12 +231,12 @@ def sketch(docs: DataFrame, text: str, key: str) -> DataFrame:
             counts, keys = t.n_words(), ordered_keys(t)
             spaced = np.where(t.inside, t.raw, 32).astype(np.uint8).tobytes()
             cuts = t.offsets.tolist()
-            full = np.flatnonzero(counts)
-            digests = [xxhash.xxh3_128_digest(b" ".join(spaced[cuts[i]:cuts[i + 1]].split())) for i in full.tolist()]
+            digests = [xxhash.xxh3_128_digest(b" ".join(spaced[a:b].split())) for a, b in zip(cuts, cuts[1:])]
+            offsets = np.r_[0, np.cumsum(np.where(counts, KEYS, 0))]
             return pa.RecordBatch.from_pydict({
-                "id": batch.column(key).take(pa.array(full)), "words": pa.array(digests, pa.binary()), "n_words": pa.array(counts[full], pa.int32()),
-                "counts": pa.array([row.tobytes() for row in word_counts(t)[full]], pa.binary()),
-                "keys": pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * KEYS, pa.int32()), pa.array(keys[full].ravel()))})
+                "id": batch.column(key), "words": pa.array(digests, pa.binary()), "n_words": pa.array(counts, pa.int32()),
+                "counts": pa.array([row.tobytes() for row in word_counts(t)], pa.binary()),
+                "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[counts > 0].ravel()))})
         return step
     return map_slices(docs.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, counts binary, keys array<long>", text)
 
@@ -238,44 +252,63 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_texts.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def possible_pairs(group: pa.Table) -> pa.Table:
-    """Pairs (a, b) of different classes in two blocks of texts whose counts of words allow that they are similar."""
+PAIR = "a long, b long, apart long, x long, y long"
+
+
+def possible_pairs(group: pa.Table, nearest: bool) -> pa.Table:
+    """Pairs (a, b) of texts in two blocks, of the classes x and y, whose counts of words allow that they are similar.
+
+    ``apart`` is the difference of their counts; ``nearest`` keeps the nearest pair of each two classes only.
+    """
     ids, kind, size, block = (group.column(c).to_numpy() for c in ("id", "class", "n_words", "block"))
     counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
     order = np.argsort(size, kind="stable")
     ids, kind, size, block, counts = ids[order], kind[order], size[order], block[order], counts[order]
-    across, found = block.min() != block.max(), [np.empty((0, 2), np.int64)]
+    across, found = block.min() != block.max(), [np.empty((0, 5), np.int64)]
     stops = np.searchsorted(size * SIMILARITY, size + 1e-6, "right")
     for i, stop in enumerate(stops.tolist()):
         other = i + 1 + np.flatnonzero((kind[i + 1:stop] != kind[i]) & (not across or block[i + 1:stop] != block[i]))
         if len(other):
             apart = (np.maximum(counts[other], counts[i]) - np.minimum(counts[other], counts[i])).sum(1, dtype=np.int64)
-            other = other[apart + size[other] - size[i] <= 2 * (1 - SIMILARITY) * size[other] + 1e-6]
-            found.append(np.c_[np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])])
-    a, b = np.concatenate(found).T
-    return pa.table({"a": pa.array(a), "b": pa.array(b)})
-
-
-def remaining_pairs(shared: DataFrame, sketches: DataFrame, linked: DataFrame) -> DataFrame:
+            possible = apart + size[other] - size[i] <= 2 * (1 - SIMILARITY) * size[other] + 1e-6
+            other, apart = other[possible], apart[possible]
+            if nearest:
+                order = np.argsort(apart, kind="stable")
+                order = order[np.unique(kind[other[order]], return_index=True)[1]]
+                other, apart = other[order], apart[order]
+            found.append(np.c_[np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i]), apart,
+                               np.minimum(kind[other], kind[i]), np.maximum(kind[other], kind[i])])
+    found = np.concatenate(found)
+    if nearest:
+        found = found[np.argsort(found[:, 2], kind="stable")]
+        found = found[np.unique(found[:, 3:], axis=0, return_index=True)[1]]
+    return pa.table(dict(zip(("a", "b", "apart", "x", "y"), map(pa.array, found.T))))
+
+
+def remaining_pairs(shared: DataFrame, sketches: DataFrame, linked: DataFrame, nearest: bool) -> DataFrame:
     """Pairs (a, b) of texts that share a key, are in different classes so far and may be similar.
 
     The texts of a key are dealt into blocks, and each two blocks are compared in a task of their own.
+    ``nearest`` gives one pair for each two classes.
     """
     named = shared.select("key", "id", "n_words").join(linked, "id", "left").withColumn("class", F.coalesce("class", "id"))
     mixed_keys = named.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     dealt = (named.join(mixed_keys.select("key", blocks.alias("blocks")), "key").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
              .join(sketches.select("id", "counts"), "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    return (dealt.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "class", "n_words", "block", "counts")
-            .groupBy("key", "x", "y").applyInArrow(possible_pairs, "a long, b long").distinct())
+    pairs = (dealt.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "class", "n_words", "block", "counts")
+            .groupBy("key", "x", "y").applyInArrow(lambda group: possible_pairs(group, nearest), PAIR))
+    if nearest:
+        return pairs.groupBy("x", "y").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*")
+    return pairs.select("a", "b").distinct()
 
 
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Rows (id, class) of all documents that belong to a class of two or more; the class is its smallest id.
 
     Two texts are linked if at most a fifth of their words have to be edited to turn
-    one into the other.  A null text or one without words has no class, nor has a row
-    without an id; rows that repeat an id count as one document.
+    one into the other.  Texts without words, null ones too, are copies of each other.  A row
+    without an id has no class; rows that repeat an id count as one document.
     """
     def aligned_pairs(pairs: DataFrame) -> DataFrame:
         named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -292,8 +325,10 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     pairs = store(shared.where(F.col("id") != F.col("first.id")).where(close)
                   .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
     links = aligned_pairs(pairs)
-    more = store(remaining_pairs(shared, sketches, components(links)).join(pairs, ["a", "b"], "left_anti"), "candidates")
-    linked = components(links.union(aligned_pairs(more)))
+    for nearest in (True, False):
+        more = store(remaining_pairs(shared, sketches, components(links), nearest).join(pairs, ["a", "b"], "left_anti"), "candidates")
+        links, pairs = links.union(aligned_pairs(more)), pairs.union(more)
+    linked = components(links)
     copies = sketches.select("id", "words").join(originals.where("copies > 1"), "words").select("id", "original")
     whole = copies.join(linked.withColumnRenamed("id", "original"), "original", "left").select("id", F.coalesce("class", "original").alias("class"))
     return whole.union(linked.join(copies, "id", "left_anti").select("id", "class")).distinct()

@@ -43,7 +43,7 @@ def test_alignment_equals_edit_distance(vocabulary):
         assert near_copies.similar(a, b) == (distance <= int(0.2 * max(len(a), len(b)) + 1e-9))
         x, y = (np.array([hash(w) % 2**31 for w in words], np.int64) for words in sorted((a, b), key=len))
         for limit in (len(y) - len(x), len(y) - len(x) + 4):
-            assert near_copies.aligned(x, y, limit) == near_copies.aligned_by_rows(x, y, limit) == (distance <= limit)
+            assert near_copies.aligned(x, y, limit) == near_copies.aligned_by_bits(x, y, limit) == (distance <= limit)
 
 
 def test_classes(spark):
@@ -62,11 +62,11 @@ def test_classes(spark):
     first = {}
     for i, (g, _) in enumerate(numbered):
         first.setdefault(g, i)
-    expected = {i: first[g] for i, (g, _) in enumerate(numbered) if len(groups[g]) > 1} | {903: 903, 904: 903}
+    expected = {i: first[g] for i, (g, _) in enumerate(numbered) if len(groups[g]) > 1} | {900: 900, 901: 900, 902: 900, 903: 903, 904: 903}
     assert {x["id"]: x["class"] for x in near_copies.classes(docs).collect()} == expected
     kept = near_copies.keep_first(docs)
     assert kept.columns == docs.columns
-    assert sorted(-1 if x.doc_id is None else x.doc_id for x in kept.collect()) == sorted([*first.values(), 900, 901, 902, 903, -1])
+    assert sorted(-1 if x.doc_id is None else x.doc_id for x in kept.collect()) == sorted([*first.values(), 900, 903, -1])
     assert near_copies.classes(docs.limit(0)).collect() == []
 
 
