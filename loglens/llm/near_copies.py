@@ -322,9 +322,13 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     same = Window.partitionBy("key")
     shared = store(keys.withColumns({"first": F.min(F.struct("id", "n_words")).over(same), "texts": F.count("*").over(same)}).where("texts > 1"), "shared_keys")
     close = F.least("n_words", "first.n_words") >= SIMILARITY * F.greatest("n_words", "first.n_words")
-    pairs = store(shared.where(F.col("id") != F.col("first.id")).where(close)
-                  .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
+    holders = store(shared.where(F.col("id") != F.col("first.id")).where(close).groupBy(F.col("first.id").alias("a"), F.col("id").alias("b"))
+                    .agg(F.count("*").alias("keys")), "holders")
+    # most texts are settled by the holder that shares most keys with them, and only the others meet the rest
+    pairs = store(holders.groupBy("b").agg(F.max_by("a", F.struct("keys", -F.col("a"))).alias("a")).select("a", "b"), "candidates")
     links = aligned_pairs(pairs)
+    others = store(holders.select("a", "b").join(links.select("b"), "b", "left_anti").select("a", "b").exceptAll(pairs), "candidates")
+    links, pairs = links.union(aligned_pairs(others)), pairs.union(others)
     for nearest in (True, False):
         more = store(remaining_pairs(shared, sketches, components(links), nearest).join(pairs, ["a", "b"], "left_anti"), "candidates")
         links, pairs = links.union(aligned_pairs(more)), pairs.union(more)

@@ -43,7 +43,7 @@ class WordBpe:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.letters = dict(enumerate(byte_letters()))
-        self.table = PieceTable(self.encode_pieces)
+        self.table = PieceTable(self.encode_pieces, limit=300_000)
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each piece and the ids of all; the library does every piece that is no plain word."""
@@ -103,7 +103,7 @@ def write(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | None = N
     files = files or 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES
     ordered = docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    (map_slices(ordered, make, f"doc_id {id_type}, n_tokens long, token_ids array<int>", slice_bytes=4 << 20).write
+    (map_slices(ordered, make, f"doc_id {id_type}, n_tokens long, token_ids array<int>", slice_bytes=2 << 20).write
         .option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000")
         .option("orc.stripe.size", str(stripe_mb << 20)).orc(path))
 
