@@ -150,15 +150,15 @@ def label_words(scores: np.ndarray, text: np.ndarray, n: int, switch: float = SW
     return label
 
 
-def learn(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE, key: str = "doc_id") -> Model:
+def learn(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE, key: str = "doc_id") -> Model | None:
     """A model from up to about ``per_language`` labelled documents of each language, chosen by a hash of ``key``.
 
-    Rows without a language or text are left out.  The sample bounds what reaches
+    Rows without a language or text are left out; if none is left, there is no model.  The sample bounds what reaches
     Spark's driver: counts of letter sequences, not texts.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key"))
     sizes = labelled.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("count") < F.lit(per_language << 30)
+    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("count").cast("double") < F.lit(per_language << 30)
     sample = labelled.join(F.broadcast(sizes), "lang").where(draw).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,20 +175,22 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", per_language:
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(feature), pa.string()), "feature": pa.array(feature, pa.int32()), "n": pa.array(n[feature])})
     counts = sample.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
-    if not table.num_rows:
-        raise ValueError("no labelled text to learn a language from")
-    return Model(table)
+    return Model(table) if table.num_rows else None
 
 
-def detect(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+def detect(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_spans`` to ``docs`` (replacing columns of those names).
 
     The score is the share of letters in spans of the predicted language.  A span has
     its first and last word, counted from 0, and its language.  A null text, or one
-    without a letter, is ``und`` with score 0 and no spans.
+    without a letter, is ``und`` with score 0 and no spans, and so is every text without a model.
     """
-    names = pa.array([*model.languages, UNKNOWN], pa.string())
     new = ("lang_pred", "score", "lang_spans")
+    added = StructType.fromDDL("lang_pred string, score double, lang_spans array<struct<first:int,last:int,lang:string>>")
+    if model is None:
+        unknown = (F.lit(UNKNOWN), F.lit(0.0), F.array().cast(added["lang_spans"].dataType))
+        return docs.drop(*new).withColumns(dict(zip(new, unknown)))
+    names = pa.array([*model.languages, UNKNOWN], pa.string())
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -217,7 +219,6 @@ def detect(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 "score": pa.array(np.where(written, letters.max(1) / np.maximum(total, 1), 0.0)),
                 "lang_spans": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(spans)], pa.int32()), struct)})
         return step
-    added = StructType.fromDDL("lang_pred string, score double, lang_spans array<struct<first:int,last:int,lang:string>>")
     schema = StructType([*docs.drop(*new).schema, *added])
     # every letter sequence of a slice has a row of scores, so slices are small
     return map_slices(docs, make, schema, text, slice_bytes=2 << 20)

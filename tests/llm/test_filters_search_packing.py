@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from loglens.llm import cost_packing, filter_audit, ranked_search
+from loglens.llm import cost_packing, filter_audit, language, ranked_search
 
 TEXTS = [None, "", " \t", "one", "One one", "#x y", "Ünï cödé 中文", "ABC DEF", "the cat", "THE cat, the dog!"]
 
@@ -112,6 +112,12 @@ def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], COLUMNS)).collect() == []
 
 
+def test_without_labelled_texts_every_language_is_unknown(spark):
+    for rows in ([], [(1, "some text", None, None, None), (2, None, "en", None, None)]):
+        docs = spark.createDataFrame(rows, COLUMNS)
+        assert [(r.lang_pred, r.score, r.lang_spans) for r in language.detect(docs, language.learn(docs)).collect()] == [("und", 0.0, [])] * len(rows)
+
+
 def test_packed_sequences_are_full(spark):
     rows = documents(400, 5) + [(9000, "long word " * 9000, None, None, None), (9001, None, None, None, None)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
