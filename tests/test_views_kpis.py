@@ -113,7 +113,7 @@ def test_store_ingest_hashes(spark, base, tmp_path):
         assert exp[h] == (tt, ss, mm)
     store = jobs.LogStore(spark, root, spark.read.parquet(f"{base}/stored_logs.parquet"))
     assert store.ingest(spark.read.parquet(f"{base}/log_rows.parquet")).count() == 0
-    stored = lambda: sorted(r.log_hash for r in spark.read.parquet(f"{root}/logs").select("log_hash").collect())
+    stored = lambda: sorted(r.log_hash for r in jobs.LogStore(spark, root).appended().select("log_hash").collect())
     values = spark.read.parquet(f"{root}/metric_values").count()
     assert jobs.store_ingest(spark, base, root=root).count() == 0
     assert stored() == sorted(exp) and spark.read.parquet(f"{root}/metric_values").count() == values
