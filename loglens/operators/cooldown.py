@@ -1,4 +1,4 @@
-"""Greedy cooldown chains computed with joins, for keys too large for one task.
+"""Greedy cooldown chains computed with joins, so that no key has to fit in one task.
 
 Per key, candidates sorted by time t_1 < t_2 < ...; the first is emitted, and
 each later emission is the first candidate at least ``cooldown`` after the

@@ -93,30 +93,6 @@ def holt_winters_group(pdf: pd.DataFrame, horizon: int = 60, season: int = 60) -
     ], ignore_index=True)
 
 
-def cooldown_chain(pdf: pd.DataFrame, cooldown_us: int) -> pd.DataFrame:
-    """Greedy cooldown over one key's candidates (_t micros, message_id, _n rows sharing _t)."""
-    pdf = pdf.sort_values(["_t", "message_id"])
-    out_t, out_id, out_sup = [], [], []
-    last = None
-    skipped = 0
-    for t, mid, n in zip(pdf["_t"].to_numpy(), pdf["message_id"].to_numpy(), pdf["_n"].to_numpy()):
-        if last is None or t - last >= cooldown_us:
-            out_t.append(int(t))
-            out_id.append(mid)
-            out_sup.append(skipped)
-            skipped = int(n) - 1
-            last = t
-        else:
-            skipped += int(n)
-    key = pdf["source"].iloc[0] if len(pdf) else None
-    return pd.DataFrame({
-        "source": [key] * len(out_t),
-        "alert_time": pd.to_datetime(pd.Series(out_t, dtype="int64"), unit="us", utc=True),
-        "message_id": out_id,
-        "suppressed": pd.Series(out_sup, dtype="int64"),
-    })
-
-
 def health_events(pdf: pd.DataFrame, limit: float, resend_us: int, with_state: bool = False) -> pd.DataFrame:
     """Alert / recovered events of one metric kind walked in time order.
 

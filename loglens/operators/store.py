@@ -77,16 +77,6 @@ def recent(store: DataFrame, limit: int = 50_000) -> DataFrame:
     return top_k(keyed, "_age", limit, order).select(*STORE_COLUMNS)
 
 
-def metric_history(values: DataFrame, defs: DataFrame, name: str, days: int = 7) -> DataFrame:
-    """Samples of the named definition in the last ``days`` days before the newest sample."""
-    known = values.join(defs.select("metric_id"), "metric_id", "left_semi")
-    newest = values.agg(F.max("timestamp").alias("_max"))
-    chosen = defs.filter(F.col("name") == name).select("metric_id")
-    return (known.join(chosen, "metric_id", "left_semi").crossJoin(F.broadcast(newest))
-            .filter(F.col("timestamp") >= F.col("_max") - F.make_interval(days=F.lit(days)))
-            .select("metric_id", "timestamp", "value"))
-
-
 def reconcile(rows: DataFrame, store: DataFrame) -> DataFrame:
     """Distinct log hashes per day and source: exported, stored, in both, missing from the store, only in the store."""
     def hashes(df: DataFrame, stored: bool) -> DataFrame:

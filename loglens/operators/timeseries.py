@@ -56,25 +56,13 @@ def adaptive_bucket(rows: DataFrame, rule) -> DataFrame:
     return rows.crossJoin(F.broadcast(stats))
 
 
-def rolling_zscore(series: DataFrame, order: str = "bucket", window_rows: int = 60,
-                   keys: tuple = ()) -> DataFrame:
-    """Mean and sample deviation of the trailing ``window_rows`` points (current included), z."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(window_rows - 1), 0) if keys else \
-        Window.orderBy(order).rowsBetween(-(window_rows - 1), 0)
-    out = series.withColumns({"_mean": F.avg("count").over(w), "_sd": F.stddev_samp("count").over(w)})
-    z = F.when(F.col("_sd").isNotNull() & (F.col("_sd") != 0),
-               (F.col("count") - F.col("_mean")) / F.col("_sd"))
-    return out.withColumn("z", z)
+def occupied_zscores(counts: DataFrame, bucket_s: int = 60, keys: tuple = ()) -> DataFrame:
+    """``counts`` with ``z``, the distance from the mean of the trailing 60 buckets, themselves included, in deviations.
 
-
-def volume_anomalies(view: DataFrame, z_threshold: float = 3.0, bucket_s: int = 60) -> DataFrame:
-    """Buckets far above the mean of the trailing 60, themselves included; missing buckets count 0.
-
-    Only buckets with rows are kept: an empty one never lies above a mean, and the
-    window's length is known from its times.  So no gap is too long.
+    Missing buckets count 0 but are not made: the window's length is known from its
+    times.  So no gap is too long.
     """
-    counts = timed(view).groupBy((F.floor(F.unix_seconds("timestamp") / bucket_s) * bucket_s).cast("long").alias("bucket")).count()
-    by_time = Window.orderBy("bucket")
+    by_time = (Window.partitionBy(*keys) if keys else Window).orderBy("bucket")
     trailing = by_time.rangeBetween(-59 * bucket_s, 0)
     first = F.min("bucket").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
     sums = counts.withColumns({"_n": F.least(F.lit(60), (F.col("bucket") - first) / bucket_s + 1).cast("long"),
@@ -82,8 +70,14 @@ def volume_anomalies(view: DataFrame, z_threshold: float = 3.0, bucket_s: int =
     # n (n - 1) times the variance, in whole numbers
     spread = F.col("_n") * F.col("_squares") - F.col("_sum") * F.col("_sum")
     deviation = F.sqrt(spread / (F.col("_n") * (F.col("_n") - 1)))
-    scored = sums.withColumn("z", F.when((F.col("_n") > 1) & (spread > 0), (F.col("count") - F.col("_sum") / F.col("_n")) / deviation))
-    return (scored.filter(F.col("z") > z_threshold)
+    z = F.when((F.col("_n") > 1) & (spread > 0), (F.col("count") - F.col("_sum") / F.col("_n")) / deviation)
+    return sums.withColumn("z", z).drop("_n", "_sum", "_squares")
+
+
+def volume_anomalies(view: DataFrame, z_threshold: float = 3.0, bucket_s: int = 60) -> DataFrame:
+    """Buckets far above the mean of the trailing 60; an empty one never lies above a mean."""
+    counts = timed(view).groupBy((F.floor(F.unix_seconds("timestamp") / bucket_s) * bucket_s).cast("long").alias("bucket")).count()
+    return (occupied_zscores(counts, bucket_s).filter(F.col("z") > z_threshold)
             .select(F.timestamp_seconds("bucket").alias("bucket_start"), "count", "z"))
 
 

@@ -91,7 +91,9 @@ def explorer_prepare(spark, base):
     prepared = E.explorer_prepare(enriched(spark, base))
     order = [F.col("priority").asc(), F.col("timestamp").desc_nulls_last(), F.col("message_id").asc()]
     buckets = [("_b1", F.col("priority"), lambda c: c.asc()),
-               ("_b2", R.minute_of("timestamp"), lambda c: c.desc_nulls_last())]
+               ("_b2", R.minute_of("timestamp"), lambda c: c.desc_nulls_last()),
+               # rows without a time are in order of their ids
+               ("_b3", F.when(F.col("timestamp").isNull(), F.substring("message_id", 1, 8)), lambda c: c.asc())]
     ranked = R.global_rank(prepared.select("message_id", "priority", "log_id", "has_trace", "is_error",
                                            "timestamp"), order, buckets)
     return ranked.select("message_id", "priority", "log_id", "has_trace", "is_error", "rank")
@@ -648,14 +650,9 @@ def priority_sample(spark, base, budget: int = 50_000, seed: int | None = None):
     return top_k(keyed, "_k", budget, [F.col("_k"), F.col("message_id")]).drop("_k")
 
 
-def metric_history(spark, base, metric: str = "cpu_percent", days: int = 7):
-    return ST.metric_history(T.table(spark, base, "metric_values"), T.table(spark, base, "metric_defs"),
-                             metric, days).orderBy("timestamp")
-
-
 def tsdb_pivot(points: DataFrame) -> DataFrame:
-    pts = points.filter(F.col("measurement") == "log_entry").withColumn(
-        "_row", F.monotonically_increasing_id())
+    """One row per logged point with its message and duration; of repeated fields, that with the smallest ``_row`` counts."""
+    pts = points.filter(F.col("measurement") == "log_entry")
     keys = ["point_time", "level", "source", "trace_id"]
     first = F.min_by
     return pts.groupBy(*keys).agg(
@@ -666,7 +663,7 @@ def tsdb_pivot(points: DataFrame) -> DataFrame:
 
 
 def tsdb_range_pivot(spark, base, range_hours: int = 24, levels=None, search: str | None = None):
-    pts = T.table(spark, base, "tsdb_points")
+    pts = T.in_file_order(T.table(spark, base, "tsdb_points"))
     newest = pts.agg(F.max("point_time").alias("_T"))
     in_range = pts.crossJoin(F.broadcast(newest)).filter(
         F.col("point_time") >= F.col("_T") - F.make_interval(hours=F.lit(range_hours))).drop("_T")

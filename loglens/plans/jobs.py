@@ -243,6 +243,21 @@ def metric_definition_delete(spark: SparkSession, base: str, name: str = "cpu_pe
     return TB.table(spark, out, "metric_values")
 
 
+def metric_history(spark: SparkSession, base: str, metric: str = "cpu_percent", days: int = 7, out: str | None = None) -> DataFrame:
+    """Store the samples anew without those of deleted definitions, and return the last ``days`` of ``metric``.
+
+    The days end with the newest sample, also if that one's definition is gone.
+    """
+    out = out or run_dir(spark, "metric_history")
+    values, defs = TB.table(spark, base, "metric_values"), TB.table(spark, base, "metric_defs")
+    ST.drop_orphan_samples(values, defs).write.mode("overwrite").parquet(f"{out}/metric_values.parquet")
+    newest = values.agg(F.max("timestamp").alias("newest"))
+    chosen = defs.where(F.col("name") == metric).select("metric_id")
+    return (TB.table(spark, out, "metric_values").join(chosen, "metric_id", "left_semi").crossJoin(F.broadcast(newest))
+            .where(F.col("timestamp") >= F.col("newest") - F.make_interval(days=F.lit(days)))
+            .select("metric_id", "timestamp", "value").orderBy("timestamp"))
+
+
 def analysis_cache_update(spark: SparkSession, base: str, out: str | None = None, clear: bool = False) -> DataFrame:
     """Save an analysis of every error message, rate those of repeated messages, and store the cache; ``clear`` empties it.
 
@@ -279,7 +294,13 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hourly_log_rollup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Rows and latencies per hour, source, level and category, kept by day of arrival."""
+    """Rows and latencies per hour, source, level and category, kept by day of arrival.
+
+    Days before the newest stored one are complete, so only that day and later ones are read.
+    """
     out = out or run_dir(spark, "hourly_rollup")
-    add_to_rollup(C.enriched(spark, base), out)
+    rows, days = C.enriched(spark, base), [d for d in TB.numbered(spark, out, "arrived", number=str) if d[0].isdigit()]
+    if days:
+        rows = rows.where((F.col("received_at") >= F.lit(max(days)).cast("timestamp")) | F.col("received_at").isNull())
+    add_to_rollup(rows, out)
     return read_rollup(spark, out)

@@ -62,6 +62,11 @@ def table(spark: SparkSession, base: str, name: str, schema: T.StructType | None
     return reader.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Rows read from Parquet files with their place in the table as ``_row``: by name of the file, then as written."""
+    return rows.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
 def table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType,
                  files_per_trigger: int | None = None) -> DataFrame:
     """The files of one table under ``base`` read as a stream, oldest first.

@@ -23,6 +23,7 @@ from loglens.operators import extract as XT
 from loglens.operators import grouped
 from loglens.operators import timeseries as TS
 from loglens.plans.jobs import LogStore
+from loglens.plans.request_history import SKETCH_SIZE
 from loglens.session import run_dir
 from loglens.sources import tables as TB
 
@@ -122,17 +123,25 @@ def stream_rate_by_endpoint(spark, base, root=None, trigger=None):
                  "stream_rate_by_endpoint")
 
 
-def stream_latency_quantiles(spark, base, root=None, trigger=None, accuracy: int = 10_000):
+def stream_latency_quantiles(spark, base, root=None, trigger=None, minutes: int = 5):
+    """Request durations over sliding windows of ``minutes``, from sketches of single minutes.
+
+    The stream keeps and stores one quantile sketch a minute.  Windows merge the stored ones, so
+    each request enters one state instead of one for every window that covers it.
+    """
     root = root or run_dir(spark, "stream_latency_quantiles")
-    q = F.percentile_approx("duration_ms", F.array(F.lit(0.95), F.lit(0.99)), accuracy)
-    agg = (stream_requests(spark, base)
-           .groupBy(F.window("logged_at", "5 minutes", "1 minute").alias("w"))
-           .agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests",
-                   F.col("_q")[0].alias("p95_ms"), F.col("_q")[1].alias("p99_ms")))
-    run(upsert_writer(agg, f"{root}/quantiles", f"{root}/checkpoint", "stream_latency_quantiles"), trigger,
+    agg = (stream_requests(spark, base).groupBy(F.window("logged_at", "1 minute").alias("w"))
+           .agg(F.count(F.lit(1)).alias("requests"), F.kll_sketch_agg_double("duration_ms", SKETCH_SIZE).alias("sketch"))
+           .select(F.unix_seconds("w.start").alias("minute"), "requests", "sketch"))
+    run(upsert_writer(agg, f"{root}/minutes", f"{root}/checkpoint", "stream_latency_quantiles"), trigger,
         f"{root}/progress")
-    return latest_by_key(spark, f"{root}/quantiles", ["window_start"])
+    stored = latest_by_key(spark, f"{root}/minutes", ["minute"])
+    starts = F.explode(F.sequence(F.col("minute") - 60 * (minutes - 1), F.col("minute"), F.lit(60).cast("long")))
+    merged = stored.withColumn("start", starts).groupBy("start").agg(
+        F.sum("requests").alias("requests"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select(
+        F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + 60 * minutes).alias("window_end"), "requests",
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q / 100)).alias(f"p{q}_ms") for q in (95, 99)])
 
 
 def stream_sessions(spark, base, root=None, trigger=None, gap: str = "600 seconds"):
@@ -152,25 +161,16 @@ def stream_sessions(spark, base, root=None, trigger=None, gap: str = "600 second
 
 
 def stream_zscore(spark, base, root=None, trigger=None, z_threshold: float = 3.0):
-    """Minute counts per source are streamed to a table first; z-scores then run per source on it.
+    """Minute counts per source are streamed to a table first and scored from there.
 
-    Each source's minutes from its first to its last are filled with 0 and
-    scored against the trailing 60 minutes; rows without a source form their
-    own series.
+    A source's minutes without rows count 0 from its first one on; rows without a source
+    form their own series.
     """
     root = root or run_dir(spark, "stream_zscore")
     counts = stream_volume(spark, base, f"{root}/volume", trigger).select(
-        F.coalesce("source", F.lit("")).alias("_key"), F.col("source").isNull().alias("_nokey"),
-        F.unix_seconds("window_start").alias("bucket"), "count")
-    keys = ["_key", "_nokey"]
-    bounds = counts.groupBy(*keys).agg(F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.lit(60).cast("long"))).alias("bucket"))
-    filled = grid.join(counts, [*keys, "bucket"], "left").select(
-        *keys, "bucket", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-    scored = TS.rolling_zscore(filled, keys=tuple(keys))
-    return scored.filter(F.col("z") > z_threshold).select(
-        F.when(~F.col("_nokey"), F.col("_key")).alias("source"),
-        F.timestamp_seconds("bucket").alias("window_start"), "count", "z")
+        "source", F.unix_seconds("window_start").alias("bucket"), "count")
+    return TS.occupied_zscores(counts, keys=("source",)).filter(F.col("z") > z_threshold).select(
+        "source", F.timestamp_seconds("bucket").alias("window_start"), "count", "z")
 
 
 def _ingest_stream(spark, base, root, trigger, with_metrics: bool):

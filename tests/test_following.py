@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loglens.plans import catalog as C
 from loglens.plans import request_history as H
+from loglens.sources import tables as T
 from loglens.streaming.live import LiveView, stream_live_filter
 from loglens.streaming.log_files import follow_log_files
 
@@ -27,7 +28,7 @@ def test_lines_of_new_files_arrive_once(spark, tmp_path):
 
 
 def test_live_view_shows_the_newest_minutes(spark, base, tmp_path):
-    everything = C.tsdb_pivot(spark.read.parquet(f"{base}/tsdb_points.parquet")).toPandas()
+    everything = C.tsdb_pivot(T.in_file_order(spark.read.parquet(f"{base}/tsdb_points.parquet"))).toPandas()
     recent = everything[everything.point_time >= everything.point_time.max() - pd.Timedelta(minutes=5)]
     exp = recent[recent.level.isin(["ERROR", "WARNING"]) & recent.message.fillna("").str.contains("(?i)timeout|fail")]
     got = stream_live_filter(spark, base, str(tmp_path)).toPandas()

@@ -158,7 +158,10 @@ def test_rollup_takes_days_again(spark, base, tmp_path):
     for part in (early, e.join(early.select("message_id"), "message_id", "left_anti"), early):
         jobs.add_to_rollup(part, path)
     parts = naive_utc(jobs.read_rollup(spark, path).toPandas())
+    jobs.add_to_rollup(early, str(tmp_path / "early"))
+    following = naive_utc(jobs.hourly_log_rollup(spark, base, out=str(tmp_path / "early")).toPandas())
     key = ["hour_start", "source", "log_level", "category"]
-    for df in (whole, parts):
+    for df in (whole, parts, following):
         df["key"] = df[key].astype(str).agg("|".join, axis=1)
-    assert_frames_match(whole, parts, "key", ["rows", "latencies", "latency_sum_ms", "latency_max_ms"])
+    for df in (parts, following):
+        assert_frames_match(whole, df, "key", ["rows", "latencies", "latency_sum_ms", "latency_max_ms"])

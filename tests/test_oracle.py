@@ -8,7 +8,7 @@ import pytest
 
 from helpers import naive_utc
 from loglens.plans import catalog as C
-from loglens.plans import oracle
+from loglens.plans import jobs, oracle, services
 
 TABLES = ["log_rows", "access_lines", "metric_values", "metric_defs", "analysis_cache", "stored_logs",
           "collector_lines"]
@@ -21,15 +21,22 @@ def canon(df: pd.DataFrame) -> list:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("name", sorted(oracle.ORACLE_SQL))
+STATEMENTS = oracle.ORACLE_SQL | {"synthetic_availability": services.SYNTHETIC_AVAILABILITY_SQL}
+
+
+def query(name):
+    return next(getattr(module, name) for module in (C, jobs, services) if hasattr(module, name))
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_duckdb(spark, base, name):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         p = os.path.join(base, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    exp = con.execute(oracle.ORACLE_SQL[name]).df()
-    got = getattr(C, name)(spark, base).toPandas()
+    exp = con.execute(STATEMENTS[name]).df()
+    got = query(name)(spark, base).toPandas()
     assert list(exp.columns) == list(got.columns)
     for c in exp.columns:
         if isinstance(exp[c].dtype, pd.DatetimeTZDtype) or exp[c].dtype.kind == "M":

@@ -212,16 +212,6 @@ def test_periodicity_finds_planted_period(spark, tmp_path):
     assert pa and pq
 
 
-def test_alert_cooldown_join_path_equals_walk(spark, base):
-    from loglens.operators import sessions as S
-    e = C.enriched(spark, base)
-    walk = S.alert_cooldown(e).toPandas()
-    joined = S.alert_cooldown(e, sequential_limit=0).toPandas()
-    for df in (walk, joined):
-        df["t"] = df.alert_time.astype("datetime64[us]").astype("int64")
-    assert_frames_match(walk, joined, ["source", "t", "message_id"], ["suppressed"])
-
-
 def test_cooldown_chain_on_dense_made_up_times(spark):
     """Candidate times made up for the test: dense, evenly spaced and with bursts."""
     from loglens.operators.cooldown import cooldown_alerts

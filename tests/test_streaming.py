@@ -1,5 +1,6 @@
 """Streaming jobs against their batch twins, and restarts from a checkpoint."""
 
+import numpy as np
 import pandas as pd
 
 from helpers import assert_frames_match
@@ -36,6 +37,13 @@ def test_stream_rates_and_quantiles(spark, sf01, tmp_path):
     assert ((got.rate - got.requests / 60).abs() < 1e-12).all()
     q = S.stream_latency_quantiles(spark, sf01, str(tmp_path / "q")).toPandas()
     assert q.requests.sum() == 5 * len(req)
+    times, durations = req.logged_at.to_numpy(), req.duration_ms.to_numpy()
+    for w in q.nlargest(20, "requests").itertuples():
+        own = np.sort(durations[(times >= np.datetime64(w.window_start)) & (times < np.datetime64(w.window_end))])
+        assert len(own) == w.requests
+        for share, value in ((0.95, w.p95_ms), (0.99, w.p99_ms)):
+            low, high = np.searchsorted(own, value, "left") + 1, np.searchsorted(own, value, "right")
+            assert low <= high and low - 1 <= share * len(own) * 1.01 and high + 1 >= share * len(own) * 0.99
 
 
 def test_stream_ingest_equals_batch_ingest(spark, sf01, tmp_path):
