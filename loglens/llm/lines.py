@@ -1,10 +1,11 @@
 """Lines that many documents share, found through levelled sorted runs of line hashes.
 
-Each batch of documents adds one sorted run: a hash of every line with the number
-of documents that hold it and the largest of their ids.  When a level has enough runs,
-they are merged into one run of the next level, so a hash is rewritten only a
-few times however many batches come.  Documents then join the runs and lose the
-lines that others keep.
+Each batch of documents is matched with the runs and adds one of its own: the hashes that
+none of them holds, with the number of documents that hold each and the largest of their
+ids.  Hashes seen before, usually few, are kept apart and added up at the end.  When a
+level has enough runs, they become one run of the next level, so a hash is rewritten
+only a few times however many batches come.  Documents then join the shared hashes and
+lose the lines that others keep.
 """
 
 from __future__ import annotations
@@ -34,32 +35,46 @@ def line_key(line: bytes) -> bytes | None:
 
 
 class LineRuns:
-    """Sorted runs of line hashes in the shared folder, by level."""
+    """Sorted runs of line hashes in the shared folder, by level; every hash is in one run only.
+
+    ``known`` holds what later batches brought of hashes that a run had already.
+    """
 
     def __init__(self, merge_at: int = 4):
-        self.merge_at, self.levels = merge_at, [[]]
+        self.merge_at, self.levels, self.known = merge_at, [[]], []
 
-    def add(self, lines: DataFrame) -> None:
-        """Store the batch's own run; ``lines`` has a row (key, doc_id) for each document and distinct line."""
-        self.put(lines.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last")), 0)
+    def all(self) -> DataFrame | None:
+        """The rows (key, documents, last) of all runs."""
+        runs = [run for level in self.levels for run in level]
+        return reduce(DataFrame.unionByName, runs) if runs else None
 
-    def put(self, run: DataFrame, level: int) -> None:
-        """Store a run; a level that is full becomes one run of the next."""
+    def add(self, lines: DataFrame) -> None:
+        """Store the batch's own run, of hashes that no run holds; ``lines`` has a row (key, doc_id) for each document and distinct line."""
+        own, held = lines.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last")), self.all()
+        if held is None:
+            return self.put(store(own.sortWithinPartitions("key"), "line_runs"))
+        marked = own.join(held.select("key", F.lit(True).alias("held")).hint("merge"), "key", "left")
+        batch = store(marked.withColumn("held", F.col("held").isNotNull()), "line_runs")
+        self.known.append(batch.where("held").drop("held"))
+        self.put(batch.where("not held").drop("held"))
+
+    def put(self, run: DataFrame, level: int = 0) -> None:
+        """Take in a stored run; a level that is full becomes one run of the next."""
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(store(run.sortWithinPartitions("key"), "line_runs"))
+        self.levels[level].append(run)
         if len(self.levels[level]) == self.merge_at:
             full, self.levels[level] = self.levels[level], []
-            self.put(self.merged(full), level + 1)
-
-    @staticmethod
-    def merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("documents").alias("documents"), F.max("last").alias("last"))
+            self.put(store(reduce(DataFrame.unionByName, full).repartition("key").sortWithinPartitions("key"), "line_runs"), level + 1)
 
     def shared(self, least: int = MIN_DOCUMENTS) -> DataFrame:
         """Hashes that at least ``least`` documents hold, with the largest id among them."""
-        runs = [run for level in self.levels for run in level]
-        return (runs[0] if len(runs) == 1 else self.merged(runs)).where(F.col("documents") >= least)
+        found = self.all()
+        if self.known:
+            later = reduce(DataFrame.unionByName, self.known).groupBy("key").agg(F.sum("documents").alias("more"), F.max("last").alias("later"))
+            found = found.join(later, "key", "left").select(
+                "key", (F.col("documents") + F.coalesce("more", F.lit(0))).alias("documents"), F.greatest("last", "later").alias("last"))
+        return found.where(F.col("documents") >= least)
 
 
 def line_keys(docs: DataFrame, text: str, key: str, batches: int) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.llm import bpe
 from loglens.llm.tables import map_slices, read, store
@@ -93,7 +94,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int = 50_00
     hold about ``per_partition`` pieces.  After each round, sequences with room leave
     the partitions whose number is not certified, and the emptiest sequence leaves
     every partition; their documents are dealt out anew.  It ends after ``rounds``
-    or when an exchange saves no sequence, whose result is then dropped.
+    or when an exchange saves no sequence, whose result is then dropped.  Columns of ``pieces``
+    named ``sequence_id`` or ``offset`` are replaced, all others kept.
     """
     def pack_partition(part: pa.Table) -> pa.Table:
         lengths = part["length"].to_numpy()
@@ -102,30 +104,32 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int = 50_00
         room = filled < capacity
         if len(filled) <= least_sequences(lengths, capacity):
             room &= np.arange(len(filled)) == filled.argmin()
-        return (part.append_column("number", pa.array(sequence)).append_column("offset", pa.array(offset))
-                .append_column("leaves", pa.array(room[sequence])))
+        return (part.append_column("_number", pa.array(sequence)).append_column("offset", pa.array(offset))
+                .append_column("_leaves", pa.array(room[sequence])))
 
+    pieces = pieces.drop("sequence_id", "offset")
+    kept, columns = pieces.columns, [*pieces.columns, "sequence_id", "offset"]
     full = F.col("length") == capacity
     done = pieces.where(full).withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     pool, used = pieces.where(~full), None
-    columns = [*pieces.columns, "sequence_id", "offset"]
     for turn in range(rounds):
         count = pool.count()
         if not count:
             break
         parts = -(-count // per_partition)
         deal = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(parts))
-        schema = pool.select(*pieces.columns).withColumn("part", deal).schema.add("number", "long").add("offset", "long").add("leaves", "boolean")
-        packed = pool.select(*pieces.columns).withColumn("part", deal).groupBy("part").applyInArrow(pack_partition, schema)
+        dealt = pool.select(*kept, deal.alias("_part"))
+        schema = StructType([*dealt.schema]).add("_number", "long").add("offset", "long").add("_leaves", "boolean")
+        packed = dealt.groupBy("_part").applyInArrow(pack_partition, schema)
         # turn, partition and number make the id
-        number = (F.lit(turn) * F.lit(1 << 56) + F.col("part") * F.lit(1 << 24) + F.col("number")).cast("long")
-        packed = store(packed.withColumn("sequence_id", number).select(*columns, "leaves"), "packing")
+        number = (F.lit(turn) * F.lit(1 << 56) + F.col("_part") * F.lit(1 << 24) + F.col("_number")).cast("long")
+        packed = store(packed.withColumn("sequence_id", number).select(*columns, "_leaves"), "packing")
         starts = packed.where("offset = 0")
-        now, leaving = starts.agg(F.count("*"), F.count_if("leaves")).first()
+        now, leaving = starts.agg(F.count("*"), F.count_if("_leaves")).first()
         if used is not None and now >= used:
             return done.unionByName(pool.select(*columns))
-        done = done.unionByName(packed.where("not leaves").select(*columns))
-        pool, used = packed.where("leaves"), leaving
+        done = done.unionByName(packed.where("not _leaves").select(*columns))
+        pool, used = packed.where("_leaves"), leaving
         if leaving < 2:
             break
     return done.unionByName(pool.select(*columns)) if used is not None else done

@@ -43,8 +43,9 @@ def test_token_files_hold_documents_in_order(spark, tmp_path):
 def test_packing_fills_every_sequence_once(spark):
     r = random.Random(1)
     rows = [(i, 0, 0, r.choice([100, 60, r.randint(1, 100)]), 0) for i in range(3000)]
-    got = packing.pack(spark.createDataFrame(rows, packing.PIECE), capacity=100, per_partition=500).toPandas()
-    assert sorted(got.doc_id) == list(range(3000))
+    pieces = spark.createDataFrame(rows, packing.PIECE).selectExpr("*", "'x' AS part", "doc_id AS number", "'y' AS leaves", "'old' AS offset")
+    got = packing.pack(pieces, capacity=100, per_partition=500).toPandas()
+    assert sorted(got.doc_id) == list(range(3000)) and (got.number == got.doc_id).all() and set(got.part + got.leaves) == {"xy"}
     for _, own in got.groupby("sequence_id"):
         own = own.sort_values("offset")
         assert list(own.offset) == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 100
