@@ -93,15 +93,16 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec
     columns = [F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector")]
     candidates = store(pack(good.select(*columns), block_rows), "vector_blocks")
     queries = store(pack(good.where(is_query).select(*columns), block_rows // 4), "query_blocks")
-    # a query block goes once to each group of candidate blocks
-    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = queries.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "size", F.col("block").alias("query_block"),
-                            F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    pairs = candidates.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int")).join(spread, ["group", "size"])
+    # Every block of queries meets every block of candidates where the candidates are read.  A join on the length
+    # would bring all vectors of one length to one task, so ``measure`` compares lengths.
+    pairs = candidates.select("size", "ids", "vectors").crossJoin(queries.select(
+        F.col("size").alias("query_size"), F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                if pair["size"] != pair["query_size"]:
+                    continue
                 ids, query_ids = np.array(pair["ids"]), np.array(pair["query_ids"])
                 a, b = (np.frombuffer(pair[x], "<f8").reshape(-1, pair["size"]) for x in ("query_vectors", "vectors"))
                 row, col, score = tile(a, b, ids, k + 1)  # one more, as a query meets itself
@@ -118,8 +119,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec
         return pa.table({"query_id": pa.array([own] * len(best), pa.int64()), "rank": pa.array(range(1, len(best) + 1), pa.int32()),
                          "vec_id": pa.array([i for _, i in best], pa.int64()), "score": pa.array([s for s, _ in best], pa.float64())})
 
-    needed = pairs.select("size", "ids", "vectors", "query_block", "query_ids", "query_vectors")
-    found = needed.mapInArrow(measure, "query long, query_id long, vec_id long, score double")
+    found = pairs.mapInArrow(measure, "query long, query_id long, vec_id long, score double")
     return found.groupBy("query").applyInArrow(merge, "query_id long, rank int, vec_id long, score double")
 
 

@@ -68,6 +68,19 @@ def test_nearest_vectors_equal_a_full_search(spark):
     assert Counter(map(tuple, got.collect())) == expected
 
 
+def test_query_blocks_are_not_copied_for_the_join(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(40)]
+    found = nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 10 == 0, k=2)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        again = nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 10 == 0, k=2)
+        assert sorted(again.collect()) == sorted(found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def best_labelling(scores, switch):
     value, back = scores[0].astype(float), []
     for s in scores[1:]:
