@@ -1,6 +1,6 @@
 """Notices of the watchdog: one when an incident opens, one when it has been silent long enough.
 
-Tasks first shrink critical rows to one range of time per minute, so the one task that
+Tasks first join the critical rows that they read to ranges of time, so the one task that
 keeps the incidents sees few rows however large a burst is.  The incidents and the newest
 event time are streaming state, kept in the checkpoint.  A late row may join two incidents or
 lengthen one; then the notices that no longer hold are withdrawn or corrected.
@@ -17,27 +17,14 @@ from pyspark.sql import functions as F
 
 from loglens.functions import patterns as P
 from loglens.operators import enrich as E
+from loglens.operators.sessions import incidents_of_minutes
 from loglens.session import run_dir
 from loglens.sources import tables as TB
-from loglens.streaming.jobs import latest_by_key, run, stream_log_rows, upsert_writer
-
-MINUTE = 60_000_000
+from loglens.streaming.jobs import WATERMARK, latest_by_key, run, upsert_writer
 
 NOTICES = "opened_at timestamp, kind string, notice_time timestamp"
 
 
-def ranges_by_minute(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows (scope, first, last, newest): the critical times of each minute, and the newest time of all rows."""
-    for rows in frames:
-        if len(rows):
-            times = rows.loc[rows["critical"], "time"]
-            ranges = times.groupby(times // MINUTE).agg(["min", "max"])
-            newest = rows["time"].max()
-            # a range of no length at the newest time carries it where no row is critical
-            yield pd.DataFrame({"scope": "all", "first": [*ranges["min"], None], "last": [*ranges["max"], None], "newest": newest}).astype(
-                {"first": "Int64", "last": "Int64", "newest": "int64"})
-
-
 def join_ranges(first: np.ndarray, last: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """Ranges of time as incidents: those at most ``gap`` apart are one."""
     order = np.argsort(first, kind="stable")
@@ -46,6 +33,20 @@ def join_ranges(first: np.ndarray, last: np.ndarray, gap: int) -> tuple[np.ndarr
     return first[opens], reached[np.r_[opens[1:] - 1, len(first) - 1][:len(opens)]]
 
 
+def critical_ranges(gap: int):
+    """The function that shrinks rows to (scope, first, last, newest): ranges of critical times, and the newest time of all rows."""
+    def shrink(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            if len(rows):
+                times = rows.loc[rows["critical"], "time"].to_numpy(np.int64)
+                first, last = join_ranges(times, times, gap)
+                newest = rows["time"].max()
+                # a range of no length at the newest time carries it where no row is critical
+                yield pd.DataFrame({"scope": "all", "first": [*first, None], "last": [*last, None], "newest": newest}).astype(
+                    {"first": "Int64", "last": "Int64", "newest": "int64"})
+    return shrink
+
+
 def notices_of(first: np.ndarray, last: np.ndarray, newest: int, gap: int) -> dict[tuple[int, str], int]:
     """The notices that incidents have at the time ``newest``."""
     opened = {(a, "alert"): a for a in first.tolist()}
@@ -81,7 +82,7 @@ def watchdog_notices(spark: SparkSession, base: str, root: str | None = None, tr
     # only messages with one of these words can have a critical level
     leveled = E.with_level(rows.select("timestamp", F.when(F.col("message").rlike(P.CRITICAL_TEXT), F.col("message")).alias("message")))
     times = leveled.select(F.unix_micros("timestamp").alias("time"), F.coalesce(F.col("log_level").isin(P.CRITICAL_LEVELS), F.lit(False)).alias("critical"))
-    changed = times.mapInPandas(ranges_by_minute, "scope string, first long, last long, newest long").groupBy("scope").applyInPandasWithState(
+    changed = times.mapInPandas(critical_ranges(gap_s * 1_000_000), "scope string, first long, last long, newest long").groupBy("scope").applyInPandasWithState(
         follow_incidents(gap_s * 1_000_000), NOTICES, "first array<long>, last array<long>, newest array<long>", "update", "NoTimeout")
     run(upsert_writer(changed, f"{root}/notices", f"{root}/checkpoint", "watchdog_notices"), trigger, f"{root}/progress")
     return latest_by_key(spark, f"{root}/notices", ["opened_at", "kind"]).where("notice_time IS NOT NULL")
@@ -95,35 +96,33 @@ def watchdog_alerts(spark, base, root=None, trigger=None, gap_s: int = 600):
     """Watchdog over the log stream: incidents of critical rows, alert body of the newest row.
 
     Rows that mention an error word are selected first (a cheap superset),
-    then confirmed by the derived level.  Critical rows of all sources form
-    incidents (session windows with a 600 s gap); an incident resolves 600 s
-    after its last row.  The session state lives in the checkpoint, and every
-    micro-batch rewrites the alerts table with the current incidents, so the
-    table always holds open and resolved incidents and a restart continues.
+    then confirmed by the derived level.  The stream keeps one summary a minute of
+    the critical rows of all sources, in the checkpoint and in the table ``minutes``,
+    so a burst meets in no single task.  Minutes that are at most 600 s apart form an
+    incident, which resolves 600 s after its last row.  Every micro-batch rewrites the
+    table ``alerts`` with all open and resolved incidents, and a restart continues.
     Notices of opening and recovery go to a table of their own, ``notices``.
     """
     root = root or run_dir(spark, "watchdog")
     watchdog_notices(spark, base, f"{root}/notices", trigger, gap_s)
     rules = TB.load_category_rules(spark, base)
-    rows = stream_log_rows(spark, base)
     # Cheap first pass; every row whose derived level is critical contains one of these words.
     suspicious = F.coalesce(F.col("message").rlike(P.CRITICAL_TEXT), F.lit(False))
-    critical = E.enrich(rows.filter(suspicious), rules).filter(F.col("log_level").isin(P.CRITICAL_LEVELS))
-    with_body = critical.withColumn("_body", E.format_alert_body(critical))
-    latest = F.max_by(F.struct("message_id", "source", "_body"), F.struct("timestamp", "message_id"))
-    # one incident line for all sources; session windows need a grouping key
-    scope = F.when(F.col("timestamp").isNotNull(), F.lit("all")).alias("_scope")
-    incidents = (with_body.groupBy(scope, F.session_window("timestamp", f"{gap_s} seconds").alias("w"))
-                 .agg(F.count(F.lit(1)).alias("rows"), latest.alias("_latest"))
-                 .select(F.col("w.start").alias("opened_at"), F.col("w.end").alias("resolved_at"), "rows",
-                         F.col("_latest.message_id").alias("alert_message_id"),
-                         F.col("_latest.source").alias("alert_source"),
-                         F.col("_latest._body").alias("alert_body")))
+    rows = TB.table_stream(spark, base, "log_rows", TB.LOG_ROW_SCHEMA).filter(F.col("timestamp").isNotNull() & suspicious)
+    critical = E.enrich(rows.withWatermark("timestamp", WATERMARK), rules).filter(F.col("log_level").isin(P.CRITICAL_LEVELS))
+    # copies are looked for among critical rows only, as a copy has the level of its row
+    once = critical.select("message_id", "timestamp", "source", E.format_alert_body(critical).alias("body")).dropDuplicatesWithinWatermark(["message_id"])
+    latest = F.max_by(F.struct("message_id", "source", "body"), F.struct("timestamp", "message_id"))
+    minutes = (once.groupBy(F.window("timestamp", "1 minute").alias("w"))
+               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_n"), latest.alias("_latest"))
+               .select(F.col("w.start").alias("minute"), "_first", "_last", "_n", "_latest"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/alerts/batch_id={batch_id}")
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{root}/minutes/batch_id={batch_id}")
+        incidents = incidents_of_minutes(latest_by_key(spark, f"{root}/minutes", ["minute"]), gap_s)
+        incidents.withColumn("alert_body", F.col("_latest.body")).drop("_latest").write.mode("overwrite").parquet(f"{root}/alerts/batch_id={batch_id}")
 
-    run(incidents.writeStream.outputMode("complete").queryName("watchdog")
+    run(minutes.writeStream.outputMode("update").queryName("watchdog")
         .option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write_batch), trigger,
         f"{root}/progress")
     last = max(TB.numbered(spark, f"{root}/alerts", "batch_id"), default=None)

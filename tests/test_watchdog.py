@@ -3,7 +3,7 @@
 import pandas as pd
 
 from loglens.plans import catalog as C
-from loglens.streaming.watchdog import watchdog_notices
+from loglens.streaming.watchdog import critical_ranges, watchdog_notices
 
 GAP = pd.Timedelta(seconds=600)
 
@@ -43,3 +43,11 @@ def test_late_rows_correct_notices_across_restarts(spark, sf01, tmp_path):
         got = {tuple(r) for r in watchdog_notices(spark, str(base), root).toPandas().itertuples(index=False)}
         assert got == expected(pd.DataFrame(seen, columns=["timestamp", "log_level"])), minutes
     assert len(got) == 3
+
+
+def test_a_burst_of_many_minutes_is_one_range():
+    """Made-up times: a critical row every second for five hours, and one more an hour later."""
+    times = [*range(0, 18_000), 21_600]
+    rows = pd.DataFrame({"time": [t * 1_000_000 for t in times], "critical": True})
+    found = pd.concat(critical_ranges(600_000_000)([rows])).dropna()
+    assert list(zip(found["first"], found["last"])) == [(0, 17_999_000_000), (21_600_000_000, 21_600_000_000)]
