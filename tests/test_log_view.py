@@ -35,6 +35,15 @@ def test_view_follows_new_files(spark, sf01, tmp_path):
     assert log_view.refresh(spark, str(tmp_path)).count() == rows.select("message_id").distinct().count()
 
 
+def test_parts_of_a_large_batch_follow_its_size(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(log_view, "TASK_BYTES", 500_000)
+    rows = spark.read.parquet(f"{sf01}/log_rows.parquet")
+    rows.write.parquet(str(tmp_path / "log_rows.parquet"))
+    view = log_view.stored(spark, str(tmp_path))
+    assert len(view.inputFiles()) > max(4, rows.count() * log_view.ROW_BYTES // 500_000 - 1)
+    assert view.count() == rows.select("message_id").distinct().count()
+
+
 def test_a_later_application_adds_only_new_files(spark, sf01, tmp_path):
     rows = spark.read.parquet(f"{sf01}/log_rows.parquet")
     base, ids = str(tmp_path), lambda df: sorted(r[0] for r in df.select("message_id").collect())
