@@ -28,15 +28,16 @@ def rare_rows(enriched: DataFrame, threshold: float = 0.01, width: int = 100) ->
     """Rows whose number-masked signature holds less than ``threshold`` of all rows.
 
     The total is the sum of the per-signature counts (a one-row aggregate of
-    the small count table), so the rows are scanned for counting only once;
-    rows of rare signatures are then kept by a semi-join.
+    the small count table), so the rows are scanned for counting only once.
+    At most ``1 / threshold`` signatures are frequent, however many rows there
+    are, so these are broadcast and their rows dropped; no row is shuffled.
     """
     with_sig = enriched.withColumn("_sig", X.number_signature("message", width))
     counts = with_sig.groupBy("_sig").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
-    rare = (with_total(counts, total)
-            .filter(F.col("_n") < F.lit(threshold) * F.col("_total")).select("_sig"))
-    return with_sig.join(rare, "_sig", "left_semi").drop("_sig")
+    frequent = (with_total(counts, total)
+                .filter(F.col("_n") >= F.lit(threshold) * F.col("_total")).select("_sig"))
+    return with_sig.join(F.broadcast(frequent), "_sig", "left_anti").drop("_sig")
 
 
 def log_patterns(enriched: DataFrame, width: int = 200) -> DataFrame:
