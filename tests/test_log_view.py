@@ -44,6 +44,12 @@ def test_parts_of_a_large_batch_follow_its_size(spark, sf01, tmp_path, monkeypat
     assert view.count() == rows.select("message_id").distinct().count()
 
 
+def test_parts_grow_before_rows_are_sorted_to_deal_them_out(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/log_rows.parquet")
+    parts = [log_view.build(rows, size << 30).rdd.getNumPartitions() for size in (5, 50, 100)]
+    assert parts == [80, 200, 320]
+
+
 def test_a_later_application_adds_only_new_files(spark, sf01, tmp_path):
     rows = spark.read.parquet(f"{sf01}/log_rows.parquet")
     base, ids = str(tmp_path), lambda df: sorted(r[0] for r in df.select("message_id").collect())
