@@ -32,6 +32,8 @@ KEYS = 170
 #: Bins in which the words of a text are counted, and texts of one key that are compared at once.
 BINS = 256
 BLOCK = 2000
+#: Finer bins, where only odd and even counts are told apart.
+FINE_BINS = 4096
 #: Words above which a text is first compared by shared pairs of words, and by up to ``FEW_EDITS`` edits.
 LONG_TEXT = 1500
 FEW_EDITS = 40
@@ -94,14 +96,25 @@ def ordered_keys(t: Texts, n_keys: int = KEYS) -> np.ndarray:
     return keys
 
 
-def word_counts(t: Texts) -> np.ndarray:
-    """Words of every text by bins of their hash, a row each; counts end at 255."""
+def word_counts(t: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Words of every text by bins of their hash, and which of many finer bins hold an odd number of them; a row each.
+
+    Counts end at 255.  In the finer bins, occurrences of a word in a text are told apart.
+    """
     number, distinct = t.word_numbers
-    bins = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct)).astype(np.int64) % BINS
-    cell, counts = np.unique(t.words[2] * BINS + bins[number], return_counts=True)
-    out = np.zeros(t.n * BINS, np.uint8)
-    out[cell] = np.minimum(counts, 255)
-    return out.reshape(t.n, BINS)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
+    cell, times = np.unique(t.words[2] * len(distinct) + number, return_counts=True)
+    text, word = (np.repeat(x, times) for x in np.divmod(cell, max(1, len(distinct))))
+    nth = np.arange(len(word)) - np.repeat(np.cumsum(times) - times, times)
+    bins, fine = hashes[word].astype(np.int64) % BINS, (mixed(hashes[word] + nth.astype(np.uint64)) % np.uint64(FINE_BINS)).astype(np.int64)
+    counts, odd = np.empty((t.n, BINS), np.uint8), np.empty((t.n, FINE_BINS // 8), np.uint8)
+    for start in range(0, t.n, BINS):  # a few texts at a time, as most fine bins are empty
+        rows = min(BINS, t.n - start)
+        own = slice(*np.searchsorted(text, (start, start + rows)))
+        held = lambda kind, size: np.bincount((text[own] - start) * size + kind[own], minlength=rows * size).reshape(rows, size)
+        counts[start:start + rows] = np.minimum(held(bins, BINS), 255)
+        odd[start:start + rows] = np.packbits(held(fine, FINE_BINS) % 2 == 1, axis=1)
+    return counts, odd
 
 
 def similar(a: list, b: list, least: float = SIMILARITY) -> bool:
@@ -223,22 +236,23 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def sketch(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Rows (id, words, n_words, counts, keys): a digest of the words of each text, their counts by bins, and its keys; without words it has none."""
+    """Rows (id, words, n_words, counts, odd, keys): a digest of the words of each text, their counts by bins, and its keys; without words it has none."""
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             t = Texts(batch.column(text))
             starts, ends, owner = t.words
-            counts, keys = t.n_words(), ordered_keys(t)
+            n_words, keys = t.n_words(), ordered_keys(t)
+            counts, odd = ([row.tobytes() for row in rows] for rows in word_counts(t))
             spaced = np.where(t.inside, t.raw, 32).astype(np.uint8).tobytes()
             cuts = t.offsets.tolist()
             digests = [xxhash.xxh3_128_digest(b" ".join(spaced[a:b].split())) for a, b in zip(cuts, cuts[1:])]
-            offsets = np.r_[0, np.cumsum(np.where(counts, KEYS, 0))]
+            offsets = np.r_[0, np.cumsum(np.where(n_words, KEYS, 0))]
             return pa.RecordBatch.from_pydict({
-                "id": batch.column(key), "words": pa.array(digests, pa.binary()), "n_words": pa.array(counts, pa.int32()),
-                "counts": pa.array([row.tobytes() for row in word_counts(t)], pa.binary()),
-                "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[counts > 0].ravel()))})
+                "id": batch.column(key), "words": pa.array(digests, pa.binary()), "n_words": pa.array(n_words, pa.int32()),
+                "counts": pa.array(counts, pa.binary()), "odd": pa.array(odd, pa.binary()),
+                "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[n_words > 0].ravel()))})
         return step
-    return map_slices(docs.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, counts binary, keys array<long>", text)
+    return map_slices(docs.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull()), make, "id long, words binary, n_words int, counts binary, odd binary, keys array<long>", text)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -262,12 +276,15 @@ def possible_pairs(group: pa.Table, nearest: bool) -> pa.Table:
     """
     ids, kind, size, block = (group.column(c).to_numpy() for c in ("id", "class", "n_words", "block"))
     counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
+    odd = np.frombuffer(b"".join(group.column("odd").to_pylist()), np.uint64).reshape(len(ids), -1)
     order = np.argsort(size, kind="stable")
-    ids, kind, size, block, counts = ids[order], kind[order], size[order], block[order], counts[order]
+    ids, kind, size, block, counts, odd = (x[order] for x in (ids, kind, size, block, counts, odd))
     across, found = block.min() != block.max(), [np.empty((0, 5), np.int64)]
     stops = np.searchsorted(size * SIMILARITY, size + 1e-6, "right")
     for i, stop in enumerate(stops.tolist()):
         other = i + 1 + np.flatnonzero((kind[i + 1:stop] != kind[i]) & (not across or block[i + 1:stop] != block[i]))
+        if len(other):  # each fine bin with an odd count in one text only holds a word that the other lacks
+            other = other[np.bitwise_count(odd[other] ^ odd[i]).sum(1, dtype=np.int64) + size[other] - size[i] <= 2 * (1 - SIMILARITY) * size[other] + 1e-6]
         if len(other):
             apart = (np.maximum(counts[other], counts[i]) - np.minimum(counts[other], counts[i])).sum(1, dtype=np.int64)
             possible = apart + size[other] - size[i] <= 2 * (1 - SIMILARITY) * size[other] + 1e-6
@@ -292,11 +309,13 @@ def remaining_pairs(shared: DataFrame, sketches: DataFrame, linked: DataFrame, n
     ``nearest`` gives one pair for each two classes.
     """
     named = shared.select("key", "id", "n_words").join(linked, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    mixed_keys = named.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    hashes = [F.bit_xor(F.xxhash64("id", F.lit(n))).alias(f"set_{n}") for n in (0, 1)]
+    mixed_keys = (named.groupBy("key").agg(F.count("*").alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"), *hashes).where("low < high")
+                  .groupBy("texts", "low", "high", "set_0", "set_1").agg(F.min("key").alias("key")))  # keys of the same texts give the same pairs
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     dealt = (named.join(mixed_keys.select("key", blocks.alias("blocks")), "key").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
-             .join(sketches.select("id", "counts"), "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    pairs = (dealt.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "class", "n_words", "block", "counts")
+             .join(sketches.select("id", "counts", "odd"), "id").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    pairs = (dealt.select("key", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "class", "n_words", "block", "counts", "odd")
             .groupBy("key", "x", "y").applyInArrow(lambda group: possible_pairs(group, nearest), PAIR))
     if nearest:
         return pairs.groupBy("x", "y").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*")

@@ -96,6 +96,22 @@ def test_a_common_passage_hides_no_copies(spark):
     assert got == {i + more: i for i in range(40) for more in (0, 100)}
 
 
+def test_counts_rule_out_texts_that_share_only_a_passage(spark):
+    r = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(500)]
+    passage, texts = r.choices(vocabulary, k=560), []
+    for _ in range(20):
+        whole = passage + r.choices(vocabulary, k=240)
+        texts += [whole, edited(whole, 150, r, vocabulary)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    group = near_copies.sketch(docs, "text", "doc_id").selectExpr("*", "id AS class", "0 AS block").toArrow()
+    found = near_copies.possible_pairs(group, False)
+    pairs = set(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+    similar = {(a, b) for a in range(40) for b in range(a + 1, 40) if near_copies.similar(texts[a], texts[b])}
+    assert len(similar) >= 20 and similar <= pairs
+    assert len(pairs) < 0.25 * 40 * 39 / 2
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(139, 7), (200, 201), (201, 200), (300, 300)]
     got = {x["id"]: x["class"] for x in near_copies.components(spark.createDataFrame(links, "a long, b long")).collect()}
